@@ -40,8 +40,8 @@ def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
-_TIME_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-_TIME_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? ([AaPp][Mm])$"
+# h:mm, h:mm:ss, each optionally followed by AM or PM (with or without one space).
+_TIME = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?(?: ?([AaPp][Mm]))?$"
 
 
 def parse_time(c: Column) -> Column:
@@ -49,31 +49,21 @@ def parse_time(c: Column) -> Column:
 
     Accepts ``H:mm``, ``H:mm:ss`` (hour 0-23) and ``h:mm[:ss] AM|PM`` (hour 1-12).
     ``24:00``, ``25:61`` and decimal day fractions are NULL.  Plain string arithmetic,
-    so the result never depends on the session time zone.
+    so the result never depends on the session time zone.  Pass a column reference (not
+    a large expression): the text is read several times.
     """
-    h24 = F.regexp_extract(c, _TIME_24, 1)
-    m24 = F.regexp_extract(c, _TIME_24, 2)
-    s24 = F.regexp_extract(c, _TIME_24, 3)
-    h12 = F.regexp_extract(c, _TIME_12, 1)
-    m12 = F.regexp_extract(c, _TIME_12, 2)
-    s12 = F.regexp_extract(c, _TIME_12, 3)
-    ampm = F.upper(F.regexp_extract(c, _TIME_12, 4))
-
-    is24 = c.rlike(_TIME_24)
-    is12 = c.rlike(_TIME_12)
-    hour12 = h12.cast("int")
-    hour = F.when(is24, h24.cast("int")).when(
-        is12 & (hour12 >= 1) & (hour12 <= 12),
-        F.when(ampm == "AM", hour12 % 12).otherwise(hour12 % 12 + 12),
-    )
-    minute = F.when(is24, m24).when(is12, m12).cast("int")
-    sec_txt = F.when(is24, s24).when(is12, s12)
-    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.cast("int"))
-    ok = (hour >= 0) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(
-        ok,
-        F.format_string("%02d:%02d:%02d", hour, minute, second),
+    hour = F.regexp_extract(c, _TIME, 1).try_cast("int")
+    minute = F.regexp_extract(c, _TIME, 2).try_cast("int")
+    sec_txt = F.regexp_extract(c, _TIME, 3)
+    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
+    ampm = F.upper(F.regexp_extract(c, _TIME, 4))
+    h24 = (
+        F.when(ampm == "", hour)
+        .when((hour >= 1) & (hour <= 12) & (ampm == "AM"), hour % 12)
+        .when((hour >= 1) & (hour <= 12) & (ampm == "PM"), hour % 12 + 12)
     )
+    ok = c.rlike(_TIME) & (h24 >= 0) & (h24 <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(ok, F.format_string("%02d:%02d:%02d", h24, minute, second))
 
 
 def normalize_bound(c: Column) -> Column:

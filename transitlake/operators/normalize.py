@@ -1,4 +1,4 @@
-"""Turn raw data lines into standard delay rows in one projection."""
+"""Turn raw data lines into standard delay rows with built-in expressions only."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from transitlake.functions.cleaning import (
     parse_time,
     trim_text,
 )
-from transitlake.schema import STANDARD_COLUMNS
+from transitlake.schema import STANDARD_COLUMNS, TARGETS
+
+_TRIMMED = ("date", "time", "day", "station", "line", "code")
 
 
 def _cell(target: str) -> Column:
@@ -21,19 +23,32 @@ def _cell(target: str) -> Column:
     return drop_null_tokens(F.try_element_at(F.col("cells"), F.col(f"pos_{target}")))
 
 
+def picked_cells() -> list[Column]:
+    """First step: each standard field's cell text, missing-value tokens removed.
+
+    Text fields (and the date and time texts) also lose outer white space here, so the
+    parsing step reads one small column per field instead of re-evaluating the lookup.
+    """
+    return [
+        (trim_text(_cell(t)) if t in _TRIMMED else _cell(t)).alias(f"_raw_{t}")
+        for t in TARGETS
+    ]
+
+
 def standard_fields() -> list[Column]:
-    """The twelve standard columns computed from ``cells`` and the ``pos_*`` columns."""
+    """Second step: the twelve standard columns from the ``_raw_*`` texts."""
+    raw = {t: F.col(f"_raw_{t}") for t in TARGETS}
     return [
-        parse_date(_cell("date")).alias("date"),
-        parse_time(_cell("time")).alias("time"),
-        trim_text(_cell("day")).alias("day"),
-        trim_text(_cell("station")).alias("station"),
-        trim_text(_cell("line")).alias("line"),
-        normalize_bound(_cell("bound")).alias("bound"),
-        trim_text(_cell("code")).alias("code"),
-        coerce_numeric(_cell("min_delay")).alias("min_delay"),
-        coerce_numeric(_cell("min_gap")).alias("min_gap"),
-        coerce_numeric(_cell("vehicle")).alias("vehicle"),
+        parse_date(raw["date"]).alias("date"),
+        parse_time(raw["time"]).alias("time"),
+        raw["day"].alias("day"),
+        raw["station"].alias("station"),
+        raw["line"].alias("line"),
+        normalize_bound(raw["bound"]).alias("bound"),
+        raw["code"].alias("code"),
+        coerce_numeric(raw["min_delay"]).alias("min_delay"),
+        coerce_numeric(raw["min_gap"]).alias("min_gap"),
+        coerce_numeric(raw["vehicle"]).alias("vehicle"),
         F.col("source").cast("string").alias("source"),
         F.col("raw_file").cast("string").alias("raw_file"),
     ]
@@ -44,11 +59,12 @@ def normalize_lines(lines: DataFrame, positioned_sheets: DataFrame, keep: tuple[
 
     ``positioned_sheets`` carries sheet_id, source, raw_file and the ``pos_*`` columns of
     :func:`transitlake.operators.aliases.sheet_positions`.  It has one row per sheet, so it
-    is the broadcast side; the data lines are never shuffled.
+    is the broadcast side; the data lines are never shuffled.  Two projections keep each
+    generated expression small enough for whole-stage code generation.
     """
     joined = lines.join(positioned_sheets, "sheet_id")
-    out = joined.select(*[F.col(k) for k in keep], *standard_fields())
-    return out.select(*keep, *STANDARD_COLUMNS)
+    picked = joined.select(*keep, "source", "raw_file", *picked_cells())
+    return picked.select(*keep, *standard_fields()).select(*keep, *STANDARD_COLUMNS)
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

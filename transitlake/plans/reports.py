@@ -364,7 +364,7 @@ FROM loaded_delays GROUP BY source
 
 
 def _hour():
-    return F.substring("time", 1, 2).cast("int")
+    return F.substring("time", 1, 2).try_cast("int")
 
 
 def hourly_histogram(delays: DataFrame) -> DataFrame:
