@@ -168,12 +168,13 @@ SELECT source, CAST(rank AS INTEGER) AS rank, station, n FROM (
 ) WHERE rank <= 20
 """
 
-_NEWEST_FIRST = [F.desc("date"), F.desc_nulls_last("time"), F.asc("id")]
+def _newest_first() -> list:
+    return [F.desc("date"), F.desc_nulls_last("time"), F.asc("id")]
 
 
 def recent_rows(delays: DataFrame, k: int = RECENT_K) -> DataFrame:
     """The ``k`` newest incidents: date and time descending (NULL times last), then id."""
-    return delays.select(*FACT_COLUMNS).orderBy(*_NEWEST_FIRST).limit(k)
+    return delays.select(*FACT_COLUMNS).orderBy(*_newest_first()).limit(k)
 
 
 RECENT_ROWS_SQL = """
@@ -204,7 +205,7 @@ def station_history(delays: DataFrame, station: str, date_from: str = DEFAULT_FR
     return (
         delays.where((F.col("station") == station) & in_date_range(F.col("date"), date_from, date_to))
         .select(*FACT_COLUMNS)
-        .orderBy(*_NEWEST_FIRST)
+        .orderBy(*_newest_first())
     )
 
 
@@ -213,7 +214,7 @@ def line_history(delays: DataFrame, line: str, date_from: str = DEFAULT_FROM, da
     return (
         delays.where((F.col("line") == line) & in_date_range(F.col("date"), date_from, date_to))
         .select(*FACT_COLUMNS)
-        .orderBy(*_NEWEST_FIRST)
+        .orderBy(*_newest_first())
     )
 
 
