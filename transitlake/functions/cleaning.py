@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 
 from transitlake.schema import BOUND_WORDS, DATE_FORMATS, MINUTES, NULL_TOKENS
 
-# Outer white space in the Unicode sense (tabs, no-break spaces, line separators) plus the
-# ASCII file/group/record/unit separators, which Python's str.strip also removes.
-_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Outer white space removed by the cleaning: the Unicode White_Space characters (tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break space, Ogham
+# space, the en quad to hair space block, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space) plus the ASCII file, group, record
+# and unit separators, which Python's str.strip also removes.
+OUTER_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def drop_null_tokens(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -25,7 +32,7 @@ def drop_null_tokens(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 def trim_text(c: Column) -> Column:
     """Strip outer Unicode white space; an empty result becomes NULL. Case and inner spaces stay."""
-    t = F.regexp_replace(c.cast("string"), _OUTER_SPACE, "")
+    t = F.btrim(c.cast("string"), F.lit(OUTER_SPACE_CHARS))
     return F.when(t != F.lit(""), t)
 
 
@@ -36,7 +43,8 @@ def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     first, so workbook date-times keep their date.  Every row is parsed on its own, so a
     file mixing layouts loses nothing.
     """
-    t = F.regexp_replace(c, r"^(\d{4}-\d{1,2}-\d{1,2})[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$", "$1")
+    stripped = F.regexp_replace(c, r"^(\d{4}-\d{1,2}-\d{1,2})[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$", "$1")
+    t = F.when(c.contains(":"), stripped).otherwise(c)
     return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
@@ -44,26 +52,33 @@ def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 _TIME = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?(?: ?([AaPp][Mm]))?$"
 
 
+def _two_digits(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
 def parse_time(c: Column) -> Column:
     """Text time of day as ``HH:mm:ss``, else NULL.
 
     Accepts ``H:mm``, ``H:mm:ss`` (hour 0-23) and ``h:mm[:ss] AM|PM`` (hour 1-12).
     ``24:00``, ``25:61`` and decimal day fractions are NULL.  Plain string arithmetic,
-    so the result never depends on the session time zone.  Pass a column reference (not
-    a large expression): the text is read several times.
+    so the result never depends on the session time zone.  One regular expression
+    checks the shape; the parts are then cut out with cheap string functions.  Pass a
+    column reference (not a large expression): the text is read several times.
     """
-    hour = F.regexp_extract(c, _TIME, 1).try_cast("int")
-    minute = F.regexp_extract(c, _TIME, 2).try_cast("int")
-    sec_txt = F.regexp_extract(c, _TIME, 3)
-    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.try_cast("int"))
-    ampm = F.upper(F.regexp_extract(c, _TIME, 4))
+    suffix = F.upper(F.substring(c, -2, 2))
+    ampm = F.when(suffix.isin("AM", "PM"), suffix).otherwise(F.lit(""))
+    clock = F.when(ampm == "", c).otherwise(F.rtrim(c.substr(F.lit(1), F.length(c) - 2)))
+    parts = F.split(clock, ":")
+    hour = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    minute = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    second = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
     h24 = (
         F.when(ampm == "", hour)
         .when((hour >= 1) & (hour <= 12) & (ampm == "AM"), hour % 12)
         .when((hour >= 1) & (hour <= 12) & (ampm == "PM"), hour % 12 + 12)
     )
     ok = c.rlike(_TIME) & (h24 >= 0) & (h24 <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h24, minute, second))
+    return F.when(ok, F.concat_ws(":", _two_digits(h24), _two_digits(minute), _two_digits(second)))
 
 
 def normalize_bound(c: Column) -> Column:

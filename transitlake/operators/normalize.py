@@ -13,26 +13,25 @@ from transitlake.functions.cleaning import (
     parse_time,
     trim_text,
 )
+from transitlake.operators.sizing import spread_for_cpu
 from transitlake.schema import STANDARD_COLUMNS, TARGETS
 
-_TRIMMED = ("date", "time", "day", "station", "line", "code")
-
-
-def _cell(target: str) -> Column:
-    # Missing cells (short lines) and fields without a header column are NULL.
-    return drop_null_tokens(F.try_element_at(F.col("cells"), F.col(f"pos_{target}")))
-
 
 def picked_cells() -> list[Column]:
-    """First step: each standard field's cell text, missing-value tokens removed.
+    """First step: each standard field's cell text, NULL tokens removed, then trimmed.
 
-    Text fields (and the date and time texts) also lose outer white space here, so the
-    parsing step reads one small column per field instead of re-evaluating the lookup.
+    Missing cells (short lines) and fields without a header column are NULL.  The ten
+    cells are cleaned by one ``transform`` over an array, so the cleaning code is
+    generated once rather than once per field; a single generated method per stage stays
+    small enough for the JVM to compile it.
     """
-    return [
-        (trim_text(_cell(t)) if t in _TRIMMED else _cell(t)).alias(f"_raw_{t}")
-        for t in TARGETS
-    ]
+    cells = F.array(*[F.try_element_at(F.col("cells"), F.col(f"pos_{t}")) for t in TARGETS])
+    return [F.transform(cells, lambda v: trim_text(drop_null_tokens(v))).alias("_picked")]
+
+
+def picked_fields() -> list[Column]:
+    """The cleaned cells of :func:`picked_cells` as ``_raw_<field>`` columns."""
+    return [F.col("_picked")[i].alias(f"_raw_{t}") for i, t in enumerate(TARGETS)]
 
 
 def standard_fields() -> list[Column]:
@@ -59,12 +58,14 @@ def normalize_lines(lines: DataFrame, positioned_sheets: DataFrame, keep: tuple[
 
     ``positioned_sheets`` carries sheet_id, source, raw_file and the ``pos_*`` columns of
     :func:`transitlake.operators.aliases.sheet_positions`.  It has one row per sheet, so it
-    is the broadcast side; the data lines are never shuffled.  Two projections keep each
+    is the broadcast side; the data lines are shuffled only when their input is split more
+    coarsely than the cluster has cores (see ``spread_for_cpu``).  Two projections keep each
     generated expression small enough for whole-stage code generation.
     """
-    joined = lines.join(positioned_sheets, "sheet_id")
+    joined = spread_for_cpu(lines, "row_id").join(positioned_sheets, "sheet_id")
     picked = joined.select(*keep, "source", "raw_file", *picked_cells())
-    return picked.select(*keep, *standard_fields()).select(*keep, *STANDARD_COLUMNS)
+    fields = picked.select(*keep, "source", "raw_file", *picked_fields())
+    return fields.select(*keep, *standard_fields()).select(*keep, *STANDARD_COLUMNS)
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -17,3 +17,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    CPU-heavy row work (parsing every field of every raw line) runs in the scan's tasks.
+    A few large unsplittable inputs (one Parquet row group, one compressed file) would
+    leave most cores idle, so such input is hash-partitioned on the unique ``key`` into
+    ``defaultParallelism`` parts: one shuffle of the raw rows, deterministic on retry.
+    Input already split at least that finely is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -18,7 +18,7 @@ from transitlake.functions.cleaning import trim_text
 from transitlake.functions.dates import DEFAULT_FROM, DEFAULT_TO, in_date_range, month_start
 from transitlake.operators.ordering import dense_ids, export_sort, stage_in_order
 from transitlake.operators.sizing import broadcast_if_small
-from transitlake.schema import FACT_COLUMNS, MODES
+from transitlake.schema import FACT_COLUMNS
 
 TOP_K = 20
 RECENT_K = 100
@@ -557,4 +557,3 @@ def station_cardinality(delays: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations",)]
-_ = MODES
