@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.schema import BROADCAST_ROW_LIMIT
+from transitlake.session import checkpoint_root
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the (small, dimension-like) side.
     Beyond the bound the side is returned unhinted, so Spark plans a shuffle join and
     adaptive execution can still split skewed keys.
+
+    With ``materialize`` the side is first written as a reliable checkpoint (in the
+    session's shared checkpoint folder), so a side that is small but costly to compute
+    (one that scans a large table) is computed once for both the check and the join.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -33,7 +33,8 @@ def ingest_lines(catalog: ExtractCatalog, sheets: DataFrame | None = None, inclu
     """Standard rows (row_id + 12 columns) of the discovered, readable files, incomplete rows kept."""
     sheets = usable_sheets(catalog) if sheets is None else sheets
     positioned = sheet_positions(sheets.select("sheet_id", "header", "raw_file", "source"), include_documented)
-    return normalize_lines(catalog.rows, broadcast_if_small(positioned.drop("header")))
+    # The usable sheets depend on a scan of every line (the unreadable-file check): pin them.
+    return normalize_lines(catalog.rows, broadcast_if_small(positioned.drop("header"), materialize=True))
 
 
 def ingest_all(catalog: ExtractCatalog, lookup: DataFrame, include_documented: bool = True) -> DataFrame:
