@@ -121,3 +121,10 @@ def test_ingest_cleans_resolves_and_enriches(catalog, lookup):
 def test_ingest_mode_filters_one_mode(catalog, lookup):
     assert {r.row_id for r in etl.ingest_mode(catalog, lookup, "subway").collect()} == {1, 2, 5}
     assert etl.ingest_mode(catalog, lookup, "streetcar").count() == 1
+
+
+def test_documented_alias_gains(catalog):
+    from transitlake.plans.quality import documented_alias_gains
+
+    got = sorted((r.raw_file, r.target, r.header_name, r.position, r.n_lines) for r in documented_alias_gains(catalog).collect())
+    assert got == [("raw_bus/bus_2024_07.CSV", "date", "Report Date", 1, 1)]

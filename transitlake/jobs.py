@@ -220,6 +220,11 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingest_audit(extract_catalog(spark, data_dir))
 
 
+def documented_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets and fields that only the documented header aliases resolve, with their line counts."""
+    return quality.documented_alias_gains(extract_catalog(spark, data_dir))
+
+
 def run_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all modes, write the four exports below ``out_dir`` (a new folder if None)."""
     out = out_dir or fresh_path(spark, "exports")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.operators.normalize import normalize_lines
-from transitlake.operators.aliases import sheet_positions
+from transitlake.operators.aliases import resolve_aliases, sheet_positions
 from transitlake.operators.sizing import broadcast_if_small
 from transitlake.schema import DUPLICATE_KEYS, MAX_PLAUSIBLE_MINUTES, MODES, STANDARD_COLUMNS, VALID_BOUNDS
-from transitlake.sources.catalog import ExtractCatalog, discover_files, skip_unreadable
+from transitlake.sources.catalog import ExtractCatalog, discover_files, mode_of_path, skip_unreadable
 from transitlake.sources.processed import read_processed_csv
 from transitlake.session import path_exists
 
@@ -96,6 +96,41 @@ def ingest_audit(catalog: ExtractCatalog, include_documented: bool = True) -> Da
     )
 
 
+def documented_alias_gains(catalog: ExtractCatalog) -> DataFrame:
+    """Sheets whose field source changes when the documented aliases are accepted.
+
+    One row per sheet and standard field where alias resolution with the documented
+    aliases (``Report Date``, ``Delay Time``, ``Delay (min)``) picks a column that the
+    ingest's own alias list does not: raw_file, source, sheet_id, target, header_name,
+    position and ``n_lines``, the sheet's data lines that gain (or change) that field.
+    The line counts are a partial aggregate of the line table joined to the few
+    affected sheets.
+    """
+    sheets = catalog.sheets.join(
+        catalog.files.select("file_id", F.col("path").alias("raw_file"), mode_of_path(F.col("path")).alias("source")),
+        "file_id",
+    ).select("sheet_id", "header", "raw_file", "source")
+    with_doc = resolve_aliases(sheets, include_documented=True)
+    own = resolve_aliases(sheets, include_documented=False).select(
+        "sheet_id", "target", F.col("position").alias("own_position")
+    )
+    gains = (
+        with_doc.join(own, ["sheet_id", "target"])
+        .where(F.col("position").isNotNull() & ~F.col("position").eqNullSafe(F.col("own_position")))
+        .join(sheets.select("sheet_id", "raw_file", "source"), "sheet_id")
+    )
+    lines = catalog.rows.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    return gains.join(lines, "sheet_id", "left").select(
+        "raw_file",
+        "source",
+        "sheet_id",
+        "target",
+        "header_name",
+        F.col("position").cast("int").alias("position"),
+        F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
+    )
+
+
 # ---------------------------------------------------------------- the export report
 
 REPORT_SCHEMA = T.StructType(
