@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import etl, quality, reports, warehouse
+from transitlake.plans import audits, etl, quality, reports, warehouse
 from transitlake.schema import BATCH_COLUMNS, MODES
 from transitlake.session import fresh_path
 from transitlake.sources.catalog import ExtractCatalog
@@ -97,6 +97,16 @@ def recent_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_in_range(delays(spark, data_dir))
 
 
+def filter_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subway incident of the fact table."""
+    return reports.filter_source(delays(spark, data_dir), "subway")
+
+
+def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident of 2024 (both end days included)."""
+    return reports.filter_date_range(delays(spark, data_dir))
+
+
 # The lookups below use the fact table's busiest station and line, so they always touch
 # real rows whatever the table holds.  Picking them is one grouped count.
 HISTORY_FROM = "2014-01-01"
@@ -225,6 +235,65 @@ def documented_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.documented_alias_gains(extract_catalog(spark, data_dir))
 
 
+def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that are a missing-value token, per mode, field and token, with counts."""
+    return audits.null_token_cells(extract_catalog(spark, data_dir))
+
+
+def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text cells whose outer white space the cleaning strips, with the trimmed text and counts."""
+    return audits.trimmed_cells(extract_catalog(spark, data_dir))
+
+
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw date text, the date it parses to, and how often it occurs."""
+    return audits.date_outcomes(extract_catalog(spark, data_dir))
+
+
+def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw time text, its HH:mm:ss value, and how often it occurs."""
+    return audits.time_outcomes(extract_catalog(spark, data_dir))
+
+
+def normalize_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw direction text, its N/E/S/W value, and how often it occurs."""
+    return audits.bound_outcomes(extract_catalog(spark, data_dir))
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw delay, gap and vehicle text, its number, and how often it occurs."""
+    return audits.numeric_outcomes(extract_catalog(spark, data_dir))
+
+
+def add_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard fields that usable sheets have no column for (filled with NULL), per sheet."""
+    return audits.absent_fields(extract_catalog(spark, data_dir))
+
+
+def merge_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of every readable workbook with its header width, lines read and lines kept."""
+    return audits.merged_sheets(extract_catalog(spark, data_dir))
+
+
+def union_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed batch: all three modes' cleaned rows by column name (13 columns)."""
+    return batch(spark, data_dir)
+
+
+def write_mode_csv(spark: SparkSession, data_dir: str, mode: str = "subway", out_dir: str | None = None) -> DataFrame:
+    """Write one mode's export on its own, then read the file back as text."""
+    path = etl.export_paths(out_dir or fresh_path(spark, "exports"))[mode]
+    etl.write_mode_csv(extract_catalog(spark, data_dir), code_lookup(spark, data_dir), mode, path)
+    return _read_processed(spark, path)
+
+
+def write_unified_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unified export on its own, then read the file back as text."""
+    path = etl.export_paths(out_dir or fresh_path(spark, "exports"))["all"]
+    etl.write_unified_csv(extract_catalog(spark, data_dir), code_lookup(spark, data_dir), path)
+    return _read_processed(spark, path)
+
+
 def run_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean all modes, write the four exports below ``out_dir`` (a new folder if None)."""
     out = out_dir or fresh_path(spark, "exports")
@@ -245,6 +314,27 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_report(spark, etl.export_paths(out))
 
 
+def _written_exports(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    out = fresh_path(spark, "exports")
+    run_etl(spark, data_dir, out)
+    return etl.export_paths(out)
+
+
+def check_outputs_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports, then report each of the four as OK or MISSING."""
+    return quality.check_outputs_present(spark, _written_exports(spark, data_dir))
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports, then list which standard columns the unified file's header has."""
+    return quality.check_required_columns(spark, _written_exports(spark, data_dir)["all"])
+
+
+def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports, then count each mode's lines, their sum and the unified file's."""
+    return quality.reconcile_row_counts(spark, _written_exports(spark, data_dir))
+
+
 # ---------------------------------------------------------------- batch checks
 
 
@@ -294,6 +384,17 @@ def bulk_load(spark: SparkSession, data_dir: str, table_dir: str | None = None)
     return warehouse.bulk_load(spark, spark_table, warehouse.passing_rows(batch(spark, data_dir)))
 
 
+def create_fact_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Create a fact table holding ``loaded_delays`` if absent; a second create leaves it as is.
+
+    Returns the table's rows (the 14 columns), read back from its partitioned layout.
+    """
+    path = table_dir or fresh_path(spark, "delays")
+    warehouse.create_fact_table(spark, path, delays(spark, data_dir))
+    warehouse.create_fact_table(spark, path)
+    return warehouse.read_fact_table(spark, path)
+
+
 def table_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rewrite the fact table partitioned by source and year; return the new layout's rows."""
     target = root or fresh_path(spark, "delays-layout")

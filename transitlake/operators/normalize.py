@@ -34,20 +34,28 @@ def picked_fields() -> list[Column]:
     return [F.col("_picked")[i].alias(f"_raw_{t}") for i, t in enumerate(TARGETS)]
 
 
+# Field-specific cleaning after NULL tokens are dropped and the text is trimmed; the
+# text fields (day, station, line, code) are kept as trimmed.
+FIELD_PARSERS = {
+    "date": parse_date,
+    "time": parse_time,
+    "bound": normalize_bound,
+    "min_delay": coerce_numeric,
+    "min_gap": coerce_numeric,
+    "vehicle": coerce_numeric,
+}
+
+
+def clean_field(field: str, text: Column) -> Column:
+    """The standard value of ``field`` from its token-free, trimmed cell text."""
+    parser = FIELD_PARSERS.get(field)
+    return parser(text) if parser else text
+
+
 def standard_fields() -> list[Column]:
     """Second step: the twelve standard columns from the ``_raw_*`` texts."""
-    raw = {t: F.col(f"_raw_{t}") for t in TARGETS}
     return [
-        parse_date(raw["date"]).alias("date"),
-        parse_time(raw["time"]).alias("time"),
-        raw["day"].alias("day"),
-        raw["station"].alias("station"),
-        raw["line"].alias("line"),
-        normalize_bound(raw["bound"]).alias("bound"),
-        raw["code"].alias("code"),
-        coerce_numeric(raw["min_delay"]).alias("min_delay"),
-        coerce_numeric(raw["min_gap"]).alias("min_gap"),
-        coerce_numeric(raw["vehicle"]).alias("vehicle"),
+        *[clean_field(t, F.col(f"_raw_{t}")).alias(t) for t in TARGETS],
         F.col("source").cast("string").alias("source"),
         F.col("raw_file").cast("string").alias("raw_file"),
     ]

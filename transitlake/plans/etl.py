@@ -88,6 +88,24 @@ def run_etl(spark: SparkSession, catalog: ExtractCatalog, lookup: DataFrame, out
     return staged.select(*BATCH_COLUMNS)
 
 
+def write_mode_csv(catalog: ExtractCatalog, lookup: DataFrame, mode: str, path: str) -> DataFrame:
+    """Write one mode's export on its own (replacing ``path``) and return its staged rows.
+
+    Rows are sorted by date, source, line, station, time (then the rest, NULLs last) and
+    checkpointed once, so the write keeps that order across its part files.
+    """
+    staged = stage_in_order(ingest_mode(catalog, lookup, mode).select(*BATCH_COLUMNS), export_sort(by_mode=False))
+    write_processed_csv(staged, path)
+    return staged.select(*BATCH_COLUMNS)
+
+
+def write_unified_csv(catalog: ExtractCatalog, lookup: DataFrame, path: str) -> DataFrame:
+    """Write the unified export (subway, then streetcar, then bus, each in export order)."""
+    staged = stage_batch(unified_batch(catalog, lookup))
+    write_processed_csv(staged, path)
+    return staged.select(*BATCH_COLUMNS)
+
+
 def sort_export_rows(df: DataFrame) -> DataFrame:
     """Order rows as the exports list them (no mode rank), as a plain global sort."""
     return df.orderBy(*export_sort(by_mode=False))
@@ -103,4 +121,6 @@ __all__ = [
     "run_etl",
     "stage_batch",
     "unified_batch",
+    "write_mode_csv",
+    "write_unified_csv",
 ]

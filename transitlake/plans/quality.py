@@ -147,6 +147,47 @@ def _csv_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
 
 
+def check_outputs_present(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """(dataset, status): OK for each export folder whose write finished, else MISSING."""
+    rows = [(k, "OK" if path_exists(spark, f"{exports[k].rstrip('/')}/_SUCCESS") else "MISSING") for k in (*MODES, "all")]
+    return spark.createDataFrame(rows, "dataset string, status string")
+
+
+def check_required_columns(spark: SparkSession, path: str) -> DataFrame:
+    """(column, present) for the twelve standard columns in the export's header (case-sensitive).
+
+    ``description`` is not required and extra columns are allowed; a missing export has
+    none of the columns.
+    """
+    header = _csv_columns(spark, path) if path_exists(spark, path) else []
+    return spark.createDataFrame([(c, c in header) for c in STANDARD_COLUMNS], "column string, present boolean")
+
+
+def reconcile_row_counts(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """(dataset, n): data lines of each mode's export, their sum, and the unified export.
+
+    The counts are one union of per-export aggregates, so an empty export reports 0; a
+    missing export reports NULL, and so does the sum when any mode's export is missing.
+    """
+    parts = [
+        read_processed_csv(spark, exports[k]).agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(F.lit(k).alias("dataset"), "n")
+        for k in (*MODES, "all")
+        if path_exists(spark, exports[k])
+    ]
+    counts = {r["dataset"]: r["n"] for r in (reduce_union(parts).collect() if parts else [])}
+    mode_counts = [counts.get(m) for m in MODES]
+    total = sum(mode_counts) if all(v is not None for v in mode_counts) else None
+    rows = [(m, counts.get(m)) for m in MODES] + [("sum", total), ("all", counts.get("all"))]
+    return spark.createDataFrame(rows, "dataset string, n bigint")
+
+
+def reduce_union(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def validation_report(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
     """Check the four processed exports; one (check, subject, value, passed) row per check.
 

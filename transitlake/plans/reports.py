@@ -103,6 +103,29 @@ FROM loaded_delays GROUP BY 1, 2
 """
 
 
+# ---------------------------------------------------------------- filters
+
+
+def filter_source(delays: DataFrame, source: str = "subway") -> DataFrame:
+    """Incidents of one mode (exact match); on a table partitioned by source, one folder is read."""
+    return delays.where(F.col("source") == source)
+
+
+FILTER_SOURCE_SQL = """
+SELECT * FROM loaded_delays WHERE source = 'subway'
+"""
+
+
+def filter_date_range(delays: DataFrame, date_from: str = DEFAULT_FROM, date_to: str = DEFAULT_TO) -> DataFrame:
+    """Incidents from ``date_from`` to ``date_to``, both days included; the bounds reach the scan."""
+    return delays.where(in_date_range(F.col("date"), date_from, date_to))
+
+
+FILTER_DATE_RANGE_SQL = """
+SELECT * FROM loaded_delays WHERE date >= DATE '2024-01-01' AND date < DATE '2024-12-31' + INTERVAL 1 DAY
+"""
+
+
 # ---------------------------------------------------------------- top-k and lookups
 
 
