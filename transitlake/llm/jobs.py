@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.jobs import read_table
 from transitlake.llm.near_duplicates import near_duplicates
+from transitlake.llm.repeated_passages import remove_repeated_passages
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, similarity=0.8)
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every passage of 20 or more words seen before leaves of each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    done = remove_repeated_passages(docs, window=20)
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

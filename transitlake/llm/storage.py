@@ -21,12 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` is in ``keys``, a table of that one distinct column.
+def keep_matching(df: DataFrame, keys: DataFrame, column: str, inside: bool = True) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``keys``, a table of that one column; or is not.
 
     A short key list (its rows are counted first) goes to the executors, so wide rows that
     are not wanted are never shuffled; a longer one is joined by a shuffle.
     """
     if keys.limit(KEYS_TO_BROADCAST + 1).count() <= KEYS_TO_BROADCAST:
         keys = keys.hint("broadcast")
-    return df.join(keys, df[column].eqNullSafe(keys[column]), "left_semi")
+    return df.join(keys, df[column].eqNullSafe(keys[column]), "left_semi" if inside else "left_anti")

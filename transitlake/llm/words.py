@@ -38,7 +38,7 @@ _FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _powers = [np.ones(1, U), np.ones(1, U)]
 
 
-def _up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n + 1`` of each."""
     if len(_powers[0]) <= n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
@@ -80,7 +80,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
     """64-bit hash of each byte range; ``fold`` takes A-Z as a-z."""
-    up, down = _up_to(len(data))
+    up, down = powers(len(data))
     total = np.zeros(len(data) + 1, U)
     np.cumsum((_FOLDED if fold else _BYTE)[data] * up[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(U) * U(0xD6E8FEB86659FD93))
