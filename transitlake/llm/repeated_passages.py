@@ -5,7 +5,8 @@ neighbouring symbols, by new symbols.  A symbol's name is a hash of what it stan
 all tasks name alike without a shared dictionary, and whether two neighbours pair depends on
 their names alone: equal passages get equal symbols inside.  Each symbol carries the stretch
 of words that decided it.  Every window of words is then labelled with the longest symbol
-decided wholly within it, so equal windows always bear equal labels.
+decided wholly within it, so equal windows always bear equal labels.  Longest counts bytes, not
+words: six short common words meet by chance far more often than a few long ones.
 
 Consecutive windows with one label form a stretch.  Stretches whose label occurs once in the
 collection are unique.  Of the others, equal stretches are matched whole, which settles the
@@ -30,7 +31,7 @@ from transitlake.llm.words import U, Pieces, mix, powers, text_slices, words_of
 PAIR_ROUNDS = 3
 LONGEST = 6  # words in a symbol
 FAR = 1 << 20  # a stretch reaching this far out lies in no window
-_RANK_BITS = U(58)
+_LENGTH_BITS = 8
 
 
 @dataclass(slots=True)
@@ -97,12 +98,13 @@ def window_labels(words: Pieces, window: int) -> np.ndarray:
     opens[words.first] = True
     level = Symbols(words.hash, at, at + 1, at, at + 1, opens[:n])
     best = np.zeros((window + 1, n + 1), U)  # by length and start of the deciding stretch
-    best[1, :n] = words.hash >> U(6)
-    level = _name_runs(level)
-    for turn in range(PAIR_ROUNDS + 1):
-        level = _name_pairs(level, turn) if turn else level
+    reach = np.append(0, np.cumsum(words.end - words.start))
+    levels = [level, _name_runs(level)]
+    for turn in range(-1, PAIR_ROUNDS + 1):
+        level = levels[turn + 1] if turn < 1 else _name_pairs(level, turn)
         fits = np.flatnonzero(level.high - level.low <= window)
-        rank = ((level.end - level.start)[fits].astype(U) << _RANK_BITS) | (level.name[fits] >> U(6))
+        size = np.minimum(reach[level.end[fits]] - reach[level.start[fits]], (1 << _LENGTH_BITS) - 1).astype(U)
+        rank = (size << U(64 - _LENGTH_BITS)) | (level.name[fits] >> U(_LENGTH_BITS))
         np.maximum.at(best, (level.high[fits] - level.low[fits], level.low[fits]), rank)
     label = best[1]
     for length in range(2, window + 1):
@@ -230,8 +232,8 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     stretches = stored(named.mapInArrow(lambda b: _stretches(b, window, False), _STRETCH), "stretches")
-    common = stretches.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("label")
-    shared = stored(keep_matching(stretches, stored(common, "labels"), "label"), "shared-stretches")
+    common = stretches.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(stretches.join(common, "label", "left_semi"), "shared-stretches")
     kinds = stored(shared.groupBy("label", "content").agg(F.min("doc_id").alias("earliest")), "stretch-kinds")
     whole = shared.join(kinds, ["label", "content"]).where("doc_id > earliest").select("doc_id", "start", "length", "tag")
 
@@ -241,8 +243,9 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = keep_matching(named, first.select("doc_id").distinct(), "doc_id")
     full = texts.mapInArrow(lambda b: _stretches(b, window, True), _STRETCH + ", windows array<long>")
     full = keep_matching(full, first.select("label").distinct(), "label").join(first, ["label", "content", "doc_id"], "left_semi")
+    full = stored(full.select("label", "doc_id", "tag", "start", "windows"), "window-hashes")
     single = full.select("label", "doc_id", "tag", "start", F.posexplode("windows").alias("step", "window"))
-    single = stored(single.select("label", "window", "doc_id", "tag", (F.col("start") + F.col("step")).alias("start")), "windows")
+    single = single.select("label", "window", "doc_id", "tag", (F.col("start") + F.col("step")).alias("start"))
     origin = single.groupBy("label", "window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     edges = single.join(origin.where("latest > earliest"), ["label", "window"]).where("doc_id > earliest")
     return whole.unionByName(edges.select("doc_id", "start", F.lit(1).alias("length"), "tag"))
