@@ -3,7 +3,8 @@
 A pseudo-rotation (random signs and a Hadamard transform, three times) spreads a unit vector
 evenly over the axes; its bucket is the signed axis nearest to it.  Every table has its own
 rotation.  A query looks not only in its own bucket but in those of its ``probes`` nearest
-signed axes, and whatever the buckets hold is ranked by exact distance.
+signed axes, and further on until they hold ``LEAST_SEEN`` vectors, which a small collection
+never has: there it sees all.  What the buckets hold is ranked by exact distance.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+LEAST_SEEN = 5_000  # vectors that a query meets in each table, if there are as many
 BUCKET_ROWS = 20_000  # vectors of one bucket that a task compares at most, about
 
 
@@ -36,28 +38,39 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def _axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The nearest signed axes of each vector, nearest first; axis k and its opposite are 2k and 2k + 1."""
+def _axes(vectors: np.ndarray, table: int) -> np.ndarray:
+    """The signed axes by nearness to each vector; axis k and its opposite are 2k and 2k + 1."""
     turned = rotate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), table)
-    both = np.stack([turned, -turned], axis=2).reshape(len(turned), -1)
-    return np.argsort(-both, axis=1, kind="stable")[:, : min(probes, both.shape[1])]
+    return np.argsort(-np.stack([turned, -turned], axis=2).reshape(len(turned), -1), axis=1, kind="stable")
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], tables: int, probes: int) -> Iterator[pa.RecordBatch]:
+def _hashed(
+    batches: Iterator[pa.RecordBatch], tables: int, probes: int = 1, held: dict[tuple[int, int, int], int] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Each vector with its bucket in every table; or, given how many vectors buckets hold, with all it has to look in."""
     for batch in batches:
         ids, lists = batch.column("vec_id").to_numpy(), batch.column("vector")
         sizes = lists.value_lengths().to_numpy()
+        slices = []  # so that all axes of a slice's vectors fit in memory
         for size in np.unique(sizes):
-            own = np.flatnonzero(sizes == size)
+            own, step = np.flatnonzero(sizes == size), max(1, (1 << 23) // int(size) ** 2)
+            slices += [(size, own[k : k + step]) for k in range(0, len(own), step)]
+        for size, own in slices:
             vectors = lists.take(pa.array(own)).flatten().to_numpy().reshape(len(own), size)
             for table in range(tables):
-                axes = _axes(vectors, table, probes)
-                for probe in range(axes.shape[1]):
-                    column = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * np.int32(size), pa.array(vectors.ravel()))
-                    keys = [np.full(len(own), size, np.int32), np.full(len(own), table, np.int32), axes[:, probe].astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[own]), column, *map(pa.array, keys)], names=["vec_id", "vector", "size", "table", "axis"]
-                    )
+                axes = _axes(vectors, table)
+                chosen = np.arange(axes.shape[1]) < np.ones((len(own), 1), int)
+                if held is not None:
+                    full = np.array([held.get((int(size), table, axis), 0) for axis in range(axes.shape[1])])[axes]
+                    chosen = (np.arange(axes.shape[1]) < probes) | (np.cumsum(full, axis=1) - full < LEAST_SEEN)
+                    chosen &= full > 0
+                row, place = np.nonzero(chosen)
+                edges = np.arange(len(row) + 1, dtype=np.int32) * np.int32(size)
+                keys = [np.full(len(row), size, np.int32), np.full(len(row), table, np.int32), axes[row, place].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[own][row]), pa.ListArray.from_arrays(edges, pa.array(vectors[row].ravel())), *map(pa.array, keys)],
+                    names=["vec_id", "vector", "size", "table", "axis"],
+                )
 
 
 def _ranked(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -95,12 +108,15 @@ def nearest_neighbours(
     ).where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
     schema = "vec_id long, vector array<double>, size int, table int, axis int"
     bucket = ["size", "table", "axis"]
-    index = rows.select("vec_id", "vector").mapInArrow(lambda b: _hashed(b, tables, 1), schema)
-    asked = rows.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"])
-    asked = asked.mapInArrow(lambda b: _hashed(b, tables, probes), schema)
-
+    index = rows.select("vec_id", "vector").mapInArrow(lambda b: _hashed(b, tables), schema)
     # A row per bucket: tables times twice the dimensions.  Full buckets are split among tasks.
-    parts = index.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).cast("int").alias("parts"))
+    counts = index.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).collect()
+    held = {(r["size"], r["table"], r["axis"]): r["n"] for r in counts}
+    parts = rows.sparkSession.createDataFrame(
+        [(*key, -(-n // BUCKET_ROWS)) for key, n in held.items()], "size int, table int, axis int, parts int"
+    )
+    asked = rows.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"])
+    asked = asked.mapInArrow(lambda b: _hashed(b, tables, probes, held), schema)
     index = index.join(F.broadcast(parts), bucket).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     asked = asked.join(F.broadcast(parts), bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     found = (
