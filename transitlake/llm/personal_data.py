@@ -155,7 +155,8 @@ def fit_selection(docs: DataFrame, precision: float = PRECISION) -> dict[str, li
     above = Window.partitionBy("kind").orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, 0)
     n = F.col("good") + F.col("bad")
     chosen = scored.withColumn("right", F.sum(F.col("p") * n).over(above) / F.sum(n).over(above)).where(F.col("right") >= precision)
-    chosen = chosen.where(~F.col("kind").isin(*CHECKED)).groupBy("kind").agg(F.sort_array(F.collect_list("answers")).alias("answers"))
+    # Answers that no confirmed candidate gave are beyond what the trees can know.
+    chosen = chosen.where((F.col("good") > 0) & ~F.col("kind").isin(*CHECKED)).groupBy("kind").agg(F.sort_array(F.collect_list("answers")).alias("answers"))
     return {r["kind"]: r["answers"] for r in chosen.collect()}
 
 
