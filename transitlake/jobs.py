@@ -408,6 +408,16 @@ def daily_counts_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish_daily_counts_view(spark, "delays", "daily_counts_view")
 
 
+def monthly_summary_create(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Declare the stored monthly summary if absent, fill it, and read it after another create, which changes nothing."""
+    target = root or fresh_path(spark, "monthly-summary")
+    warehouse.create_monthly_summary(spark, target)
+    warehouse.create_monthly_summary(spark, target)
+    warehouse.refresh_monthly_summary(delays(spark, data_dir), target)
+    warehouse.create_monthly_summary(spark, target)
+    return warehouse.read_monthly_summary(spark, target)
+
+
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create the stored monthly summary if absent, refresh it, and read the published version."""
     target = root or fresh_path(spark, "monthly-summary")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.schema import EXPORT_SORT_KEYS, MODES, REMAINING_SORT_COLUMNS
+from transitlake.session import checkpoint_root
 
 ORDER_COL = "_ord"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -29,15 +30,25 @@ def export_sort(by_mode: bool = True, extra: tuple[str, ...] = ()) -> list[Colum
     return ([mode_rank(F.col("source"))] if by_mode else []) + keys
 
 
-def stage_in_order(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stage_in_order(df: DataFrame, sort_cols: list[Column], costly: bool = True) -> DataFrame:
     """Globally sort ``df`` and materialize it with an order column, cutting the lineage.
 
     The sort range-partitions on the full key, so even a hot date is spread over many
     tasks.  ``_ord`` encodes (partition, position within partition) and grows along the
     global order.  The reliable checkpoint pins that order for every later action and
     survives executor loss.
+
+    A global sort reads its input twice, first to sample the key.  Rows that are ``costly``
+    to compute are therefore kept before they are sorted.
     """
-    return df.orderBy(*sort_cols).withColumn(ORDER_COL, F.monotonically_increasing_id()).checkpoint(eager=True)
+    df = pinned(df) if costly else df
+    return df.orderBy(*sort_cols).withColumn(ORDER_COL, F.monotonically_increasing_id()).transform(pinned)
 
 
 def dense_ids(staged: DataFrame, offset: int = 0, id_col: str = "id") -> DataFrame:

@@ -58,7 +58,7 @@ def unified_batch(catalog: ExtractCatalog, lookup: DataFrame) -> DataFrame:
     return ingest_all(catalog, lookup).select(*BATCH_COLUMNS)
 
 
-EXPORT_NAMES = {m: f"{m}_delays.csv" for m in MODES} | {"all": "ttc_delays.csv"}
+EXPORT_NAMES = {m: f"{m}_delays.csv" for m in MODES} | {"all": "all_delays.csv"}
 
 
 def export_paths(out_dir: str) -> dict[str, str]:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from transitlake.operators.normalize import normalize_lines
 from transitlake.operators.aliases import resolve_aliases, sheet_positions
 from transitlake.operators.sizing import broadcast_if_small
+from transitlake.operators.ordering import pinned
 from transitlake.schema import DUPLICATE_KEYS, MAX_PLAUSIBLE_MINUTES, MODES, STANDARD_COLUMNS, VALID_BOUNDS
 from transitlake.sources.catalog import ExtractCatalog, discover_files, mode_of_path, skip_unreadable
 from transitlake.sources.processed import read_processed_csv
@@ -54,6 +55,7 @@ def duplicate_groups(batch: DataFrame, keys: Sequence[str] = DUPLICATE_KEYS) ->
 def duplicate_sample(groups: DataFrame, k: int = 5, keys: Sequence[str] = DUPLICATE_KEYS) -> DataFrame:
     """The first ``k`` duplicate groups in key order (NULLs last), each with n_groups, the total."""
     present = [c for c in keys if c in groups.columns]
+    groups = pinned(groups)
     n_groups = groups.count()
     first = groups.orderBy(*[F.asc_nulls_last(c) for c in present]).limit(k)
     return first.withColumn("n_groups", F.lit(n_groups).cast("bigint"))
@@ -196,12 +198,14 @@ def validation_report(spark: SparkSession, exports: dict[str, str]) -> DataFrame
     duplicate count is one grouped count.  A missing file gives failed rows, not errors.
     """
     rows: list[tuple] = []
-    present = {k: path_exists(spark, p) for k, p in exports.items()}
+    present = {k: path_exists(spark, f"{p.rstrip('/')}/_SUCCESS") for k, p in exports.items()}
     for k in (*MODES, "all"):
         rows.append(("present", k, int(present.get(k, False)), present.get(k, False)))
 
     unified = read_processed_csv(spark, exports["all"]) if present.get("all") else None
-    header = _csv_columns(spark, exports["all"]) if present.get("all") else []
+    header = unified.columns if unified is not None else []
+    if unified is not None:  # a column that the file lacks has no values
+        unified = unified.select("*", *(F.lit(None).cast("string").alias(c) for c in STANDARD_COLUMNS if c not in header))
     for c in STANDARD_COLUMNS:
         ok = c in header
         rows.append(("column", c, int(ok), ok))

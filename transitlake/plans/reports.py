@@ -259,7 +259,7 @@ def sort_delays(delays: DataFrame, source: str) -> DataFrame:
     ever holds more than its share of the mode.
     """
     staged = stage_in_order(
-        delays.where(F.col("source") == source).select(*FACT_COLUMNS), export_sort(by_mode=False, extra=("id",))
+        delays.where(F.col("source") == source).select(*FACT_COLUMNS), export_sort(by_mode=False, extra=("id",)), costly=False
     )
     return dense_ids(staged, 0, "ord").select("ord", *FACT_COLUMNS)
 
@@ -350,11 +350,10 @@ def station_spelling_variants(delays: DataFrame) -> DataFrame:
     collapsed to one space; accents and abbreviations stay).  Rows are counted per
     exact text first, so the fold groups see one row per distinct spelling.
     """
-    per_text = delays.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
-    folded = F.regexp_replace(F.lower(trim_text(F.col("station"))), r"(?U)[\s\x1c-\x1f]+", " ")
+    per_text = delays.where("station IS NOT NULL").groupBy("station").agg(F.count(F.lit(1)).alias("n"))
+    folded = F.regexp_replace(F.lower(F.coalesce(trim_text(F.col("station")), F.lit(""))), r"(?U)[\s\x1c-\x1f]+", " ")
     return (
         per_text.withColumn("folded", folded)
-        .where(F.col("folded").isNotNull())
         .groupBy("folded")
         .agg(
             F.sort_array(F.collect_list("station")).alias("variants"),

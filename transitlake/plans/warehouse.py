@@ -4,22 +4,24 @@ Plain Parquet has no constraints, sequences or transactions, so each is an expli
 
 * constraints are counted in one aggregate before anything is written;
 * ids are dense and follow the unified export order, computed from per-partition counts;
-* appends go through Spark's commit protocol, so a stopped job leaves no visible rows;
+* a load is written out of sight and shown by one rename, so a stopped job leaves no visible rows;
 * rewritten layouts and refreshed summaries are written as new versions, and readers
   always take the newest version whose write completed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.functions.dates import month_start
-from transitlake.operators.ordering import dense_ids, export_sort, stage_in_order
+from transitlake.operators.ordering import dense_ids, export_sort, pinned, stage_in_order
 from transitlake.plans.reports import daily_counts, monthly_by_mode
 from transitlake.schema import BATCH_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, VALID_BOUNDS
-from transitlake.session import committed_versions, new_version_name, path_exists
+from transitlake.session import committed_versions, list_children, new_version_name, path_exists, rename, write_marker
 
 # ---------------------------------------------------------------- constraints
 
@@ -102,14 +104,14 @@ def check_constraints(batch: DataFrame) -> None:
 # ---------------------------------------------------------------- ids
 
 
-def assign_ids(batch: DataFrame, offset: int = 0) -> DataFrame:
+def assign_ids(batch: DataFrame, offset: int = 0, costly: bool = True) -> DataFrame:
     """Batch rows with ``id`` offset+1 .. offset+N in unified export order.
 
     Order: subway, streetcar, bus; date, source, line, station, time; then the other
     columns, all ascending with NULLs last.  A range-partitioned sort spreads even a hot
     date over many tasks; only per-partition row counts reach the driver side.
     """
-    staged = stage_in_order(batch.select(*BATCH_COLUMNS), export_sort(by_mode=True))
+    staged = stage_in_order(batch.select(*BATCH_COLUMNS), export_sort(by_mode=True), costly)
     return dense_ids(staged, offset, "id").select(*FACT_COLUMNS)
 
 
@@ -122,52 +124,93 @@ def _with_year(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS, F.year("date").cast("int").alias("year"))
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table at ``path`` (Parquet, partitioned by source and year): the 14 columns."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+def _loads(spark: SparkSession, path: str) -> list[list[str]]:
+    """Folders with the table's rows: published loads, and partitions that lie in ``path`` itself."""
+    names = [n for n in list_children(spark, path) if not n.startswith(("_", "."))]
+    loads = [f"{path}/{n}" for n in names if n.startswith("load=")]
+    own = [f"{path}/{n}" for n in names if not n.startswith("load=")]
+    return [group for group in (own, loads) if group]
+
+
+def read_fact_table(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The fact table at ``path`` (Parquet, partitioned by source and year): the 14 columns.
+
+    With ``first`` or ``last`` only the incidents from or up to that day, read from the
+    partitions of those years.
+    """
+    path = path.rstrip("/")
+    groups = _loads(spark, path)
+    rows = spark.createDataFrame([], TABLE_SCHEMA)
+    for k, group in enumerate(groups):
+        part = spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(*group).select(*FACT_COLUMNS, "year")
+        rows = rows.unionByName(part) if k else part
+    if first is not None:
+        rows = rows.where((F.col("year") >= first.year) & (F.col("date") >= F.lit(first)))
+    if last is not None:
+        rows = rows.where((F.col("year") <= last.year) & (F.col("date") <= F.lit(last)))
+    return rows.select(*FACT_COLUMNS)
+
+
+def _publish(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table as a whole: written out of sight, then shown by one rename."""
+    spark, name = rows.sparkSession, new_version_name()
+    hidden = f"{path}/_{name}"
+    _with_year(rows).write.partitionBy("source", "year").parquet(hidden)
+    rename(spark, hidden, f"{path}/load={name}")
 
 
 def create_fact_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-    """Create the table if absent, empty or holding ``initial`` (rows already carrying ids)."""
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    """Create the table if absent, empty or holding ``initial`` (rows already carrying ids).
+
+    A table is there when its folder has any rows or was declared before; it is then left as
+    it is.
+    """
+    path = path.rstrip("/")
+    if _loads(spark, path) or path_exists(spark, f"{path}/_DECLARED"):
         return
-    rows = initial if initial is not None else spark.createDataFrame([], FACT_SCHEMA)
-    _with_year(rows.select(*FACT_COLUMNS)).write.mode("overwrite").partitionBy("source", "year").parquet(path)
+    if initial is not None:
+        _publish(initial.select(*FACT_COLUMNS), path)
+    write_marker(spark, f"{path}/_DECLARED")
 
 
 def bulk_load(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Append ``batch`` with fresh dense ids when every load constraint holds.
 
-    The constraints are counted first; any violation raises :class:`ConstraintViolation`
-    and nothing is written.  New ids continue after the table's largest id, in unified
-    export order.  The append is one Spark write job: task outputs become visible only at
-    job commit, so a stopped load leaves no partial rows.  Returns the whole table.
+    The batch is computed once and kept; its constraints are counted first, and any
+    violation raises :class:`ConstraintViolation` with nothing written.  New ids continue
+    after the table's largest id, in unified export order.  Readers see all of a load or,
+    if it was stopped, nothing of it.  One load runs at a time.  Returns the whole table.
     """
+    batch = pinned(batch.select(*BATCH_COLUMNS))
     check_constraints(batch)
     create_fact_table(spark, path)
     top = read_fact_table(spark, path).agg(F.max("id")).first()[0]
-    ided = assign_ids(batch, int(top or 0))
-    _with_year(ided).write.mode("append").partitionBy("source", "year").parquet(path)
+    _publish(assign_ids(batch, int(top or 0), costly=False), path.rstrip("/"))
     return read_fact_table(spark, path)
 
 
 # ---------------------------------------------------------------- layout
 
 
-def write_layout(delays: DataFrame, root: str) -> str:
+#: About 100 MB of incidents.
+ROWS_PER_PART = 2_000_000
+
+
+def write_layout(delays: DataFrame, root: str, rows_per_part: int = ROWS_PER_PART) -> str:
     """Write ``delays`` as a new version below ``root``, partitioned by source and year.
 
-    Rows are range-partitioned on (source, date) so each task writes a contiguous date
-    span of one mode (a hot mode is spread over many tasks), and sorted by date inside
+    Rows are range-partitioned on (source, date, id) in parts of about ``ROWS_PER_PART``, so
+    each task writes a contiguous span of one mode, a busy day of a large table is spread
+    over several tasks, and the parts do not grow with the table.  They are sorted by date inside
     each file, so Parquet row-group statistics prune date ranges.  The version becomes
     visible to :func:`read_layout` only once its write has committed.  Returns its path.
     """
     spark = delays.sparkSession
     path = f"{root.rstrip('/')}/{new_version_name()}"
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = -(-delays.count() // rows_per_part) or 1
     (
         _with_year(delays)
-        .repartitionByRange(n_parts, "source", "date")
+        .repartitionByRange(n_parts, "source", "date", "id")
         .sortWithinPartitions("source", "year", "date")
         .write.partitionBy("source", "year")
         .parquet(path)
@@ -175,17 +218,12 @@ def write_layout(delays: DataFrame, root: str) -> str:
     return path
 
 
-def read_layout(spark: SparkSession, root: str) -> DataFrame:
-    """The newest completely written version below ``root``."""
+def read_layout(spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """The newest completely written version below ``root``, or its incidents between two days."""
     versions = committed_versions(spark, root.rstrip("/"))
     if not versions:
         raise FileNotFoundError(f"no completed table version below {root}")
-    return read_fact_table(spark, versions[-1])
-
-
-def in_year_range(lo_year: int, hi_year: int) -> Column:
-    """Partition filter matching a date range: the layout's ``year`` is not derived from ``date``."""
-    return F.col("year").between(lo_year, hi_year)
+    return read_fact_table(spark, versions[-1], first, last)
 
 
 # ---------------------------------------------------------------- views and summaries

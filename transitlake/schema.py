@@ -97,7 +97,6 @@ FACT_SCHEMA = T.StructType([T.StructField("id", T.LongType())] + BATCH_SCHEMA.fi
 FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 
 # The processed CSV as read back: every column text.
-PROCESSED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in BATCH_COLUMNS])
 
 # Upper bound on rows for a side that may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000

@@ -62,6 +62,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    fs, old = _fs_and_path(spark, path)
+    if not fs.rename(old, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small text file, used as a durable commit marker."""
     fs, hpath = _fs_and_path(spark, path)
