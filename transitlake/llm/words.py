@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 U = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
