@@ -21,6 +21,7 @@ from transitlake.schema import BATCH_COLUMNS, MODES
 from transitlake.session import fresh_path
 from transitlake.sources.catalog import ExtractCatalog
 from transitlake.sources import catalog as catalog_src
+from transitlake.sources.landing import land_extracts, landed_lookup
 from transitlake.sources.lookup import load_code_lookup as _lookup_rows
 from transitlake.sources.processed import read_processed_csv as _read_processed
 from transitlake.operators.aliases import resolve_aliases as _resolve
@@ -300,6 +301,15 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return etl.run_etl(spark, extract_catalog(spark, data_dir), code_lookup(spark, data_dir), out)
 
 
+def ingest_folder(spark: SparkSession, raw_dir: str, landed_dir: str, out_dir: str) -> DataFrame:
+    """Clean a folder of raw CSV files, workbooks and code lookups into the four exports.
+
+    The parsed files are stored in ``landed_dir``, the exports in ``out_dir``.
+    """
+    catalog = land_extracts(spark, raw_dir, landed_dir)
+    return etl.run_etl(spark, catalog, landed_lookup(catalog), out_dir)
+
+
 def read_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exports, then read the unified one back as text."""
     out = fresh_path(spark, "exports")
