@@ -35,6 +35,7 @@ def test_personal_data_on_odd_texts(spark):
     cases = {
         "a@b.com_x@y.org 😀 a@b@c.co x@y": ["email:0:7", "email:7:15", "email:20:26"],
         "1.2.3.4.5.6.7.8 1.2.3.400 0001.2.3.0255": ["ip:0:7", "ip:8:15", "ip:26:39"],
+        "10.0.0.1 0.0.0.0 000.1.2.3 10.20.30.0 0.0.0.256": ["ip:0:8", "ip:9:16", "ip:17:26", "ip:27:37"],
         "4111 1111 1111 1111 é 4111-1111-1111-1112": ["card:0:19"],
         "+1 (555) 123-4567 +12 +49 30 1234567": ["phone:0:17", "phone:22:36"],
     }

@@ -38,7 +38,7 @@ PATTERNS = {
     "key": rf"(?<![{_KEY}])[{_KEY}]{{20,}}+",
 }
 CHECKED = ("email", "ip", "card", "phone")
-_BYTE_VALUE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE_VALUE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def _digits(value: Column) -> Column:
