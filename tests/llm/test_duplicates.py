@@ -31,6 +31,17 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts):
     assert len(got) == len(texts) + len(chain)
 
 
+def test_texts_inside_slightly_larger_ones_are_found(spark):
+    # Made-up pairs of 64 and 80 shingles, 64 of them shared: a similarity of exactly 0.8.
+    rows = []
+    for pair in range(200):
+        words = [f"p{pair}w{k}" for k in range(83)]
+        rows += [(2 * pair, " ".join(words[:67])), (2 * pair + 1, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["n_shingles"] for r in got} == {64, 80}
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in got)
+
+
 def test_repeated_windows_are_removed(docs, texts):
     window, seen, want = 20, set(), set()
     for doc_id, text in sorted(texts):

@@ -71,9 +71,13 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
 
 
 def _overlap(n_shingles, kept, similarity: float):
-    """Least number of shared sketch values to expect of two sets with ``similarity``."""
+    """Least number of shared sketch values to expect of a set and any other with ``similarity``.
+
+    Chance comes in where the union of both is larger than a sketch; it has up to
+    ``n_shingles / similarity`` shingles, when the other set contains this one.
+    """
     mean = kept * F.lit(similarity)
-    spread = F.sqrt(kept * similarity * (1 - similarity) * F.greatest(F.lit(0.0), 1 - kept / n_shingles))
+    spread = F.sqrt(kept * similarity * (1 - similarity) * F.greatest(F.lit(0.0), 1 - SKETCH * similarity / n_shingles))
     return F.greatest(F.lit(1), F.floor(mean - SIGMAS * spread + 1e-9))
 
 
