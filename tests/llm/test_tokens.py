@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import defaultdict
 
@@ -63,6 +64,28 @@ def test_sampled_pieces_decode_and_vary(docs, texts, tokenizer):
     assert len(varied) > 5 and all(sampler.decode(np.array(ids)) == text for ids in varied)
 
 
+def test_a_word_splits_anew_wherever_it_occurs(spark, tokenizer):
+    model = tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model")
+    word, long = " unpleasant", " " + "unpleasant" * 9
+    rows = spark.createDataFrame([(k, t * 200) for t in (word, long) for k in (1, 2, 3, 3)], "doc_id long, text string")
+    got, sampler = sample_pieces(rows, model).collect(), MergeSampler(model)
+    assert all(r["restored"] for r in got)
+    for own in (got[:4], got[4:]):
+        assert len({tuple(r["ids"]) for r in own}) == 3  # one for each doc_id
+    pieces = [sampler.bytes[k].decode() for k in got[0]["ids"]]
+    splits = {tuple(w.split("|")) for w in "|".join(pieces).replace("| ", "\n ").split("\n")}
+    assert len(splits) > 5
+    assert sampler.encode("unpleasant", 1, 1.0).tolist() == [sampler.ids[c] for c in " unpleasant"]
+
+
+def test_merges_are_skipped_at_the_given_rate(tokenizer):
+    sampler = MergeSampler(tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    whole, coin = sampler.encode("weather").tolist(), random.Random(2)
+    same = np.mean([sampler.encode("weather", key, 0.1).tolist() == whole for key in range(4000)])
+    tossed = [sampler._merge(" weather", iter([k for k in range(50) if coin.random() < 0.1]))[1] for _ in range(4000)]
+    assert abs(same - np.mean([[sampler.ids[p] for p in pieces] == whole for pieces in tossed])) < 0.05
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.limit(0)
     assert count_tokens(none, tokenizer).count() == 0

@@ -1,13 +1,18 @@
 """Varied SentencePiece segmentations by merge dropout, the same again for the same seed.
 
-BPE merges the best-ranked neighbours first, from an agenda.  Here a keyed hash of the merge
-and its place decides whether a merge taken from the agenda is skipped, so a text splits
-into other pieces under another seed, while a task that runs again gives the same ones.  All
-segmentations decode to the text, byte for byte.
+BPE merges the best-ranked neighbours first, from an agenda.  Here each merge taken from the
+agenda is skipped with a fixed chance, drawn anew for every merge of a text.  The draws
+depend on the seed and the document alone, so a task that runs again gives the same pieces.
+All segmentations decode to the text, byte for byte.
+
+Drawn is how many merges pass until the next skipped one.  Which pieces a word has follows
+from the places of its skipped merges, so words are kept by these, whatever the draws.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -21,12 +26,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEPT_WORDS = 600_000
+LONG_WORD = 40  # characters; longer words hardly ever split alike again
 SPACE = "▁"
 
 _MIXED = regex.compile(r"\p{L}[^\p{L}]|[^\p{L} ]\p{L}")  # letters beside other marks
 _FINE, _COARSE = regex.compile(r" *\p{L}+| +[^\p{L} ]*|[^\p{L} ]+"), regex.compile(r" +[^ ]*|[^ ]+")
 
 
+def _gaps(key: int, dropout: float) -> Iterator[float]:
+    """How many merges pass before each skipped one, when each is skipped with the chance ``dropout``."""
+    if dropout <= 0:
+        while True:
+            yield math.inf
+    draw, scale = random.Random(key).random, 1 / math.log1p(-dropout) if dropout < 1 else 0.0
+    while True:
+        yield int(math.log(1 - draw()) * scale)
+
+
 class MergeSampler:
     """Encodes and decodes with the pieces of a SentencePiece BPE model that has all single bytes."""
 
@@ -45,22 +61,25 @@ class MergeSampler:
             self.bytes[k] = piece.encode()
         for value, k in self.byte.items():
             self.bytes[k] = bytes([value])
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.known: dict[str | tuple[str, tuple[int, ...]], tuple[int, bytes]] = {}
 
-    def _merge(self, word: str, key: int, dropout: float) -> list[str]:
+    def _merge(self, word: str, skipped: Iterator[int]) -> tuple[int, list[str]]:
+        """Merges taken from the agenda, and the pieces when those at the ascending places ``skipped`` are not done."""
         parts, n, rank = list(word), len(word), self.rank
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[int, int, str]] = []
         for k in range(n - 1):
             if (r := rank.get(parts[k] + parts[k + 1])) is not None:
                 heappush(agenda, (r, k, parts[k] + parts[k + 1]))
-        limit = int(dropout * (1 << 32))
+        taken, skip = 0, next(skipped, -1)
         while agenda:
             _, left, joined = heappop(agenda)
             right = after[left]
             if not parts[left] or right >= n or parts[left] + parts[right] != joined:
                 continue
-            if limit and xxhash.xxh32_intdigest(joined, (key + left * 0x9E3779B1) & 0xFFFFFFFF) < limit:
+            taken += 1
+            if taken - 1 == skip:
+                skip = next(skipped, -1)
                 continue
             parts[left], parts[right] = joined, ""
             after[left] = after[right]
@@ -70,61 +89,89 @@ class MergeSampler:
                     heappush(agenda, (r, left, joined + parts[after[left]]))
             if (k := before[left]) >= 0 and (r := rank.get(parts[k] + joined)) is not None:
                 heappush(agenda, (r, k, parts[k] + joined))
-        return [part for part in parts if part]
+        return taken, [part for part in parts if part]
 
-    def _word(self, word: str, key: int, dropout: float) -> bytes:
+    def _ids(self, parts: list[str]) -> bytes:
         ids: list[int] = []
-        for part in self._merge(word, key, dropout):
+        for part in parts:
             k = self.ids.get(part)
             ids.extend([k] if k is not None else [self.byte[b] for b in part.encode()])
+        return np.array(ids, np.int32).tobytes()
+
+    def _word(self, word: str, skipped: tuple[int, ...] = ()) -> tuple[int, bytes]:
+        taken, parts = self._merge(word, iter(skipped))
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        out = self.known[key, word] = np.array(ids, np.int32).tobytes()
+        out = self.known[(word, skipped) if skipped else word] = taken, self._ids(parts)
         return out
 
+    def _varied(self, word: str, merges: int, left: float, gaps: Iterator[float]) -> tuple[float, bytes]:
+        """Merges left until the next skipped one after ``word``, and its ids with at least one skipped."""
+        if len(word) > LONG_WORD:
+
+            def places() -> Iterator[int]:
+                place = left
+                while True:
+                    yield place
+                    place += 1 + next(gaps)
+
+            ids = self._ids(self._merge(word, places())[1])
+            return next(gaps), ids  # the chance is the same at every merge, so counting may begin anew
+        skipped: tuple[int, ...] = ()
+        while left < merges:
+            skipped += (left,)
+            left += 1 + next(gaps)
+            merges, ids = self.known.get((word, skipped)) or self._word(word, skipped)
+        return left - merges, ids
+
     def encode(self, text: str, key: int = 0, dropout: float = 0.0) -> np.ndarray:
         """Ids of the pieces of ``text``; the model's own segmentation without dropout."""
-        known = self.known
         if not text:
             return np.zeros(0, np.int32)
-        words = self.split(" " + text)
-        return np.frombuffer(b"".join([known.get((key, w)) or self._word(w, key, dropout) for w in words]), np.int32)
+        known, out, gaps = self.known, [], _gaps(key, dropout)
+        left = next(gaps)
+        for word in self.split(" " + text):
+            merges, ids = known.get(word) or self._word(word)
+            if merges <= left:
+                left -= merges
+            else:
+                left, ids = self._varied(word, merges, left, gaps)
+            out.append(ids)
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.bytes[k] for k in ids.tolist()])[1:].decode()
 
 
 @lru_cache(maxsize=2)
-def merge_sampler(path: str, dropout: float) -> MergeSampler:
-    """One sampler for each rate, as it keeps the words that it has split."""
+def merge_sampler(path: str) -> MergeSampler:
+    """One sampler for each model, as it keeps the words that it has split."""
     return MergeSampler(path)
 
 
-def sample_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0, streams: int = 2) -> DataFrame:
+def sample_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Encode each whole text with merge dropout and decode it again.
 
     ``model`` is the path of a SentencePiece BPE model with byte fallback, the same on all
-    machines.  Each document belongs to one of ``streams`` hash keys by its doc_id and
-    ``seed``: a word splits alike within a stream and differently in others.
+    machines.  What is skipped is drawn by ``seed`` and doc_id, for each place in the text
+    on its own: a word may split differently wherever it occurs.
 
     Returns a row per input row: ``doc_id``, ``ids``, ``n_pieces`` and ``restored`` (the ids
-    decode to the text).  Null and empty texts have no pieces; a null doc_id is in the
-    stream of the seed, and repeated rows split alike.
+    decode to the text).  Null and empty texts have no pieces; rows
+    without a doc_id share their draws, and repeated rows split alike.
     """
-    keys = [xxhash.xxh32_intdigest(f"{seed}:{k}") for k in range(streams)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = merge_sampler(model, dropout)
+        sampler = merge_sampler(model)
         for batch in batches:
             ids, restored = [], []
-            for stream, value in zip(batch.column("stream").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 text = value.as_py() or ""
-                ids.append(sampler.encode(text, keys[stream], dropout))
+                ids.append(sampler.encode(text, xxhash.xxh64_intdigest(f"{seed}:{doc_id}"), dropout))
                 restored.append(sampler.decode(ids[-1]) == text)
             edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(restored)], names=["doc_id", "ids", "restored"])
 
-    stream = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.lit(seed)), F.lit(streams)).cast("int")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", stream.alias("stream"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, restored boolean").withColumn("n_pieces", F.size("ids"))
