@@ -74,6 +74,15 @@ def test_quality_measures(docs, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_every_language_has_a_reference(spark):
+    # Made-up languages, each with one text of words and one of digits.
+    texts = {0: "word " * 120, 1: "12345 " * 120}
+    rows = [(2 * k + kind, text, f"l{k}") for k in range(230) for kind, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = judge_quality(docs, language_references(docs)).collect()
+    assert len(judged) == len(rows) and all(r["character_distance"] > 0 and r["word_distance"] > 0 for r in judged)
+
+
 def test_segments_are_the_best_passages():
     scores = np.array([0, 3, 0, 2, 0, 0, 0, 0, 0, 0, 4, 0], float)
     assert segments(scores, 1.0) == [(1, 4, 4.0), (10, 11, 4.0)]

@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.llm.storage import stored
 from transitlake.llm.words import SPACE, U, Pieces, hash_ranges, mix, sequence_hashes, text_slices, words_of
 
 COMMON_WORDS = 50
@@ -23,7 +24,6 @@ LEAST_WORDS = 50  # shorter texts fail
 GUARD_WORDS = 100  # the distance counts from here on
 FARTHEST_CHARACTERS = 0.45
 FARTHEST_WORDS = 0.75
-LARGEST_LANGUAGES = 200
 
 # Classes of bytes: space, lower case, upper case, digit, full stop and comma, other marks, above ASCII.
 _CLASS = np.full(256, 5, np.int8)
@@ -113,30 +113,21 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy(), coded.dictionary
 
 
-Reference = dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]
+def language_references(docs: DataFrame) -> DataFrame:
+    """A row per language: counts of character classes, its common words' hashes, and their counts.
 
-
-def language_references(docs: DataFrame) -> Reference:
-    """For each language: shares of character classes, its common words' hashes, and their shares.
-
-    Gathered over all documents.  The result has ``COMMON_WORDS`` words for each of at most
-    ``LARGEST_LANGUAGES`` languages; texts of any other are judged by the fixed floors alone.
+    Gathered over all documents and stored, with ``COMMON_WORDS`` words for each language.
     """
     counts = docs.select("text", "lang").mapInArrow(_language_counts, "lang string, kind int, value long, n long")
     counts = counts.groupBy("lang", "kind", "value").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "value"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    sizes = top.where("kind = 0").groupBy("lang").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(LARGEST_LANGUAGES)
-    found = top.join(F.broadcast(sizes), "lang").toPandas()
-    out: Reference = {}
-    for language, rows in found.groupby("lang"):
-        classes, common = np.zeros(_CLASSES), rows[rows["kind"] == 1].sort_values("value")
-        kinds = rows[rows["kind"] == 0]
-        classes[kinds["value"].to_numpy()] = kinds["n"]
-        words = common["value"].to_numpy(np.int64).view(U)
-        order = np.argsort(words)
-        out[str(language)] = (classes / max(1, classes.sum()), words[order], common["n"].to_numpy(float)[order])
-    return out
+
+    def listed(kind: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("value", "n"))))
+
+    found = top.groupBy("lang").agg(listed(0).alias("c"), listed(1).alias("w"))
+    return stored(found.select("lang", F.col("c.n").alias("classes"), F.col("w.value").alias("words"), F.col("w.n").alias("counts")), "languages")
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -148,9 +139,9 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where(total[:, 0] > 0, np.sqrt(np.clip(divergence, 0, 1)), 1.0)
 
 
-def _judged(batches: Iterator[pa.RecordBatch], reference: Reference) -> Iterator[pa.RecordBatch]:
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes, languages = _codes(batch.column("lang"))
+        codes, _ = _codes(batch.column("lang"))
         for offset, data, bounds in text_slices(batch.column("text")):
             words, n_rows = words_of(data, bounds), len(bounds) - 1
             folded, row = hash_ranges(data, words.start, words.end, fold=True), words.row()
@@ -158,16 +149,19 @@ def _judged(batches: Iterator[pa.RecordBatch], reference: Reference) -> Iterator
             n_words, letters = np.diff(words.first), (data & 0xC0) != 0x80
             own, by_class, by_word = codes[offset : offset + n_rows], np.zeros(n_rows), np.zeros(n_rows)
             for code in np.unique(own):
-                if (known := reference.get(languages[int(code)].as_py())) is None:
-                    continue
                 at = own == code
-                by_class[at] = jensen_shannon(characters[at].astype(float), known[0])
-                if len(known[1]):
-                    place = np.minimum(np.searchsorted(known[1], folded), len(known[1]) - 1)
-                    hit = (known[1][place] == folded) & at[row]
-                    width = len(known[1])
-                    counts = np.bincount(row[hit] * width + place[hit], minlength=n_rows * width).reshape(n_rows, width)
-                    by_word[at] = jensen_shannon(counts[at].astype(float), known[2])
+                classes, common, n = (batch.column(c)[offset + int(np.argmax(at))].values for c in ("classes", "words", "counts"))
+                if classes is None:
+                    continue
+                by_class[at] = jensen_shannon(characters[at].astype(float), classes.to_numpy().astype(float))
+                if width := len(common):
+                    common, n = common.to_numpy().view(U), n.to_numpy().astype(float)
+                    order, inside = np.argsort(common), at[row]
+                    common, n, word, text = common[order], n[order], folded[inside], row[inside]
+                    place = np.minimum(np.searchsorted(common, word), width - 1)
+                    hit = common[place] == word
+                    counts = np.bincount(text[hit] * width + place[hit], minlength=n_rows * width).reshape(n_rows, width)
+                    by_word[at] = jensen_shannon(counts[at].astype(float), n)
             columns = {
                 "n_words": n_words,
                 "word_chars": _sums(letters & ~SPACE[data], bounds),
@@ -182,7 +176,7 @@ def _judged(batches: Iterator[pa.RecordBatch], reference: Reference) -> Iterator
             )
 
 
-def judge_quality(docs: DataFrame, reference: Reference) -> DataFrame:
+def judge_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     """Measure every whole text and decide whether to keep it.
 
     Returns a row per input row: ``doc_id``; ``n_words``, ``word_chars`` (characters in
@@ -191,14 +185,16 @@ def judge_quality(docs: DataFrame, reference: Reference) -> DataFrame:
     ``character_distance`` and ``word_distance``; ``base_failed`` (fewer than
     ``LEAST_WORDS`` words, or over half of them repeated) and ``kept``.
 
-    A null text counts as empty and fails.  A null language is a language of its own.
+    A null text counts as empty and fails.  A null language is a language of its own.  Both
+    distances are 0 for a language that ``references`` does not have.
     """
     schema = (
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "character_distance double, word_distance double"
     )
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
+    rows = rows.join(references, "lang", "left")  # few languages are sent to every executor, many are joined by a shuffle
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (F.col("character_distance") > FARTHEST_CHARACTERS) | (F.col("word_distance") > FARTHEST_WORDS)
-    judged = rows.mapInArrow(lambda batches: _judged(batches, reference), schema).withColumn("base_failed", failed)
+    judged = rows.mapInArrow(_judged, schema).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~(F.col("base_failed") | ((F.col("n_words") >= GUARD_WORDS) & far)))
