@@ -83,6 +83,15 @@ def test_every_language_has_a_reference(spark):
     assert len(judged) == len(rows) and all(r["character_distance"] > 0 and r["word_distance"] > 0 for r in judged)
 
 
+def test_words_count_however_the_texts_are_dealt(spark):
+    # Made-up texts that have each word once: eight alike, and one with other words.
+    texts = [" ".join(f"w{k}" for k in range(60))] * 8 + [" ".join(f"v{k}" for k in range(60))]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for dealt in (docs.repartition(9, "doc_id"), docs.coalesce(1)):
+        far = {r["doc_id"]: r["word_distance"] for r in judge_quality(docs, language_references(dealt)).collect()}
+        assert far[8] == 1 and all(far[k] < 0.01 for k in range(8))
+
+
 def test_segments_are_the_best_passages():
     scores = np.array([0, 3, 0, 2, 0, 0, 0, 0, 0, 0, 4, 0], float)
     assert segments(scores, 1.0) == [(1, 4, 4.0), (10, 11, 4.0)]

@@ -90,7 +90,7 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray, words: Pieces) -> np.n
 
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Character classes and words of each language in a batch; words that it has once are left out."""
+    """Character classes and words of each language in a batch."""
     for batch in batches:
         codes, languages = _codes(batch.column("lang"))
         parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
@@ -101,7 +101,6 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 sums = counts[own == code].sum(axis=0)
                 parts.append((np.full(_CLASSES, code), np.zeros(_CLASSES, np.int8), np.arange(_CLASSES), sums))
                 names, n = np.unique(words.hash[own[words.row()] == code], return_counts=True)
-                names, n = names[n > 1], n[n > 1]
                 parts.append((np.full(len(names), code), np.ones(len(names), np.int8), names.view(np.int64), n))
         for code, kind, value, n in parts:
             columns = [languages.take(pa.array(code)), pa.array(kind.astype(np.int32)), pa.array(value), pa.array(n.astype(np.int64))]
