@@ -13,10 +13,12 @@ documented defaults; the logic lives in ``transitlake.plans``, ``operators`` and
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import audits, etl, quality, reports, warehouse
+from transitlake.plans import audits, disruptions, etl, forecast, loads, quality, reports, warehouse
 from transitlake.schema import BATCH_COLUMNS, MODES
 from transitlake.session import fresh_path
 from transitlake.sources.catalog import ExtractCatalog
@@ -198,6 +200,21 @@ def station_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.station_cardinality(delays(spark, data_dir))
 
 
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disruptions: incidents on a line that follow each other within an hour."""
+    return disruptions.disruption_episodes(delays(spark, data_dir))
+
+
+def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one mode's incidents are followed by another's at the station, and a week earlier."""
+    return disruptions.knock_on_delays(delays(spark, data_dir))
+
+
+def route_delay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of an incident per line, weekday and hour, with the latest year's outcome."""
+    return forecast.route_delay_probability(delays(spark, data_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -394,6 +411,34 @@ def bulk_load(spark: SparkSession, data_dir: str, table_dir: str | None = None)
     return warehouse.bulk_load(spark, spark_table, warehouse.passing_rows(batch(spark, data_dir)))
 
 
+def load_new_incidents(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, first_until: dt.datetime = dt.datetime(2025, 7, 1)
+) -> DataFrame:
+    """Load the extracts twice into a copy of the fact table: those landed by then, later all of them.
+
+    Each run rebuilds its whole batch, and only incidents that the table lacks are appended.
+    Returns the table after both runs.
+    """
+    path = table_dir or fresh_path(spark, "delays")
+    warehouse.create_fact_table(spark, path, delays(spark, data_dir))
+    catalog, lookup = extract_catalog(spark, data_dir), code_lookup(spark, data_dir)
+    for run, landed in (("first", catalog.landed_before(first_until)), ("all", catalog)):
+        loads.load_new_incidents(spark, path, etl.unified_batch(landed, lookup), run)
+    return warehouse.read_fact_table(spark, path)
+
+
+def scheduled_updates(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load each landing day's files on its own, in order, and keep the monthly counts up to date.
+
+    Returns what every run added per month and mode, with the stored count after it.
+    """
+    path = table_dir or fresh_path(spark, "delays")
+    warehouse.create_fact_table(spark, path, delays(spark, data_dir))
+    catalog, lookup = extract_catalog(spark, data_dir), code_lookup(spark, data_dir)
+    loads.load_by_day(spark, path, catalog, lookup)
+    return loads.load_history(spark, path).withColumn("run", F.to_date("run"))
+
+
 def create_fact_table(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Create a fact table holding ``loaded_delays`` if absent; a second create leaves it as is.
 

@@ -61,7 +61,9 @@ def standard_fields() -> list[Column]:
     ]
 
 
-def normalize_lines(lines: DataFrame, positioned_sheets: DataFrame, keep: tuple[str, ...] = ("row_id",)) -> DataFrame:
+def normalize_lines(
+    lines: DataFrame, positioned_sheets: DataFrame, keep: tuple[str, ...] = ("row_id",), unlisted: bool = False
+) -> DataFrame:
     """Clean every data line of ``lines`` (sheet_id, cells, ...) against its sheet's header.
 
     ``positioned_sheets`` carries sheet_id, source, raw_file and the ``pos_*`` columns of
@@ -69,8 +71,10 @@ def normalize_lines(lines: DataFrame, positioned_sheets: DataFrame, keep: tuple[
     is the broadcast side; the data lines are shuffled only when their input is split more
     coarsely than the cluster has cores (see ``spread_for_cpu``).  Two projections keep each
     generated expression small enough for whole-stage code generation.
+
+    Lines of other sheets are left out or, with ``unlisted``, kept with all fields NULL.
     """
-    joined = spread_for_cpu(lines, "row_id").join(positioned_sheets, "sheet_id")
+    joined = spread_for_cpu(lines, "row_id").join(positioned_sheets, "sheet_id", "left" if unlisted else "inner")
     picked = joined.select(*keep, "source", "raw_file", *picked_cells())
     fields = picked.select(*keep, "source", "raw_file", *picked_fields())
     return fields.select(*keep, *standard_fields()).select(*keep, *STANDARD_COLUMNS)

@@ -19,14 +19,16 @@ def normalize_records(catalog: ExtractCatalog, include_documented: bool = True)
     """Every raw data line as a standard row: row_id plus the twelve standard columns.
 
     Covers all lines of the catalog, whatever folder their file sits in; ``source`` is
-    the first path component without ``raw_``.
+    the first path component without ``raw_``.  A line whose sheet is not listed gives a row
+    of NULLs, and one whose file is not listed has neither ``source`` nor ``raw_file``.
     """
     sheets = catalog.sheets.join(
         catalog.files.select("file_id", F.col("path").alias("raw_file"), mode_of_path(F.col("path")).alias("source")),
         "file_id",
+        "left",
     )
     positioned = sheet_positions(sheets.select("sheet_id", "header", "raw_file", "source"), include_documented)
-    return normalize_lines(catalog.rows, broadcast_if_small(positioned.drop("header")))
+    return normalize_lines(catalog.rows, broadcast_if_small(positioned.drop("header")), unlisted=True)
 
 
 def ingest_lines(catalog: ExtractCatalog, sheets: DataFrame | None = None, include_documented: bool = True) -> DataFrame:

@@ -12,6 +12,7 @@ Plain Parquet has no constraints, sequences or transactions, so each is an expli
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,11 +152,17 @@ def read_fact_table(spark: SparkSession, path: str, first: dt.date | None = None
     return rows.select(*FACT_COLUMNS)
 
 
-def _publish(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to the table as a whole: written out of sight, then shown by one rename."""
+def publish_load(rows: DataFrame, path: str, side_files: Callable[[str], None] | None = None) -> None:
+    """Add ``rows`` to the table as a whole: written out of sight, then shown by one rename.
+
+    ``side_files`` may write more into the folder it is given (names beginning with ``_`` are
+    no table rows); they become visible together with the rows.
+    """
     spark, name = rows.sparkSession, new_version_name()
     hidden = f"{path}/_{name}"
     _with_year(rows).write.partitionBy("source", "year").parquet(hidden)
+    if side_files:
+        side_files(hidden)
     rename(spark, hidden, f"{path}/load={name}")
 
 
@@ -169,10 +176,15 @@ def create_fact_table(spark: SparkSession, path: str, initial: DataFrame | None
     if _loads(spark, path) or path_exists(spark, f"{path}/_DECLARED"):
         return
     if initial is not None:
-        _publish(initial.select(*FACT_COLUMNS), path)
+        publish_load(initial.select(*FACT_COLUMNS), path)
     write_marker(spark, f"{path}/_DECLARED")
 
 
+def top_id(spark: SparkSession, path: str) -> int:
+    """The largest id in the table, 0 when it has no rows."""
+    return int(read_fact_table(spark, path).agg(F.max("id")).first()[0] or 0)
+
+
 def bulk_load(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Append ``batch`` with fresh dense ids when every load constraint holds.
 
@@ -184,8 +196,7 @@ def bulk_load(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     batch = pinned(batch.select(*BATCH_COLUMNS))
     check_constraints(batch)
     create_fact_table(spark, path)
-    top = read_fact_table(spark, path).agg(F.max("id")).first()[0]
-    _publish(assign_ids(batch, int(top or 0), costly=False), path.rstrip("/"))
+    publish_load(assign_ids(batch, top_id(spark, path), costly=False), path.rstrip("/"))
     return read_fact_table(spark, path)
 
 
@@ -230,8 +241,25 @@ def read_layout(spark: SparkSession, root: str, first: dt.date | None = None, la
 
 
 def register_fact_view(spark: SparkSession, path: str, name: str = "delays") -> None:
-    """A temporary view over the Parquet files at ``path``, re-listed on every query."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    """A temporary view over the fact table at ``path`` that lists its files anew on every query.
+
+    ``path`` may be plain Parquet, or a table that :func:`bulk_load` appends to: the view then
+    covers every published load, and partitions that lie in the table's own folder.
+    """
+    path = path.rstrip("/")
+    names = list_children(spark, path)
+    loads, own = (any(n.startswith(prefix) for n in names) for prefix in ("load=", "source="))
+    if not (loads or own or "_DECLARED" in names):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        return
+    if not loads:  # the view needs one load to know its columns
+        empty = spark.createDataFrame([], TABLE_SCHEMA).drop("source", "year").coalesce(1)
+        version = new_version_name()
+        empty.write.parquet(f"{path}/_{version}/source=none/year=0")
+        rename(spark, f"{path}/_{version}", f"{path}/load={version}")
+    parts = ["load=*", "source=*"] if own else ["load=*"]
+    rows = (f"SELECT {', '.join(FACT_COLUMNS)} FROM parquet.`{path}/{part}` WITH (basePath = '{path}')" for part in parts)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {' UNION ALL '.join(rows)}")
 
 
 def publish_daily_counts_view(spark: SparkSession, fact_view: str = "delays", name: str = "daily_counts_view") -> DataFrame:
@@ -291,6 +319,7 @@ __all__ = [
     "enforce_constraints",
     "month_start",
     "passing_rows",
+    "publish_load",
     "publish_daily_counts_view",
     "read_fact_table",
     "read_layout",
@@ -298,5 +327,6 @@ __all__ = [
     "refresh_monthly_summary",
     "register_fact_view",
     "rejected_rows",
+    "top_id",
     "write_layout",
 ]

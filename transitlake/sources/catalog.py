@@ -9,7 +9,8 @@ files, so cleaning scales with the cluster and never re-opens a file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class ExtractCatalog:
             spark.read.parquet(rows_path),
         )
 
+    def landed_before(self, moment: dt.datetime) -> "ExtractCatalog":
+        """The same catalog as it was at ``moment`` (no time zone): later files are not listed."""
+        return replace(self, files=self.files.where(F.col("landed_ts") < F.lit(moment).cast("timestamp_ntz")))
+
 
 def mode_of_path(path) -> "F.Column":
     """Mode named by the first path component (``raw_bus/...`` -> ``bus``)."""
