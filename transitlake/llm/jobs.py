@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.jobs import read_table
+from transitlake.llm.licences import NAMES, find_licences
 from transitlake.llm.near_duplicates import near_duplicates
 from transitlake.llm.nearest import nearest_neighbours
 from transitlake.llm.packing import pack_documents
 from transitlake.llm.personal_data import CHECKED, find_personal_data, fit_selection
+from transitlake.llm.phrases import collocations
 from transitlake.llm.piece_sampling import sample_pieces
 from transitlake.llm.quality_rules import judge_quality, language_references
 from transitlake.llm.repeated_passages import remove_repeated_passages
@@ -91,3 +93,27 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
         F.sha2(listed(of(*CHECKED)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company best."""
+    return collocations(read_table(spark, data_dir, "documents"), least=30, covered=80, top=2000)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, where it names the common ones, and how strict they are."""
+    found = find_licences(read_table(spark, data_dir, "documents"))
+    named = F.filter("notices", lambda n: n["phrase"].isin(*NAMES))
+    places = F.transform("named", lambda n: n["word"])
+    labels = F.flatten(F.transform("expressions", lambda e: e["labels"]))
+
+    def listed(values: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(values)), ",")
+
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        listed(F.transform("named", lambda n: n["label"])).alias("base_labels"),
+        listed(F.concat(F.transform("notices", lambda n: n["label"]), labels)).alias("labels"),
+        F.col("grade").alias("score"),
+    )
