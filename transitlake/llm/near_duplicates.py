@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
 from transitlake.llm.storage import keep_matching, stored
-from transitlake.llm.words import U, mix, sequence_hashes, text_slices, words_of
+from transitlake.llm.words import U, give_back, mix, sequence_hashes, text_slices, tidied, words_of
 
 SKETCH = 64
 SIGMAS = 4.0
+LARGE_GROUP = 100_000  # shingles in a task after which its memory is given back
 BLOCK_SHINGLES = 1_500_000
 
 
@@ -139,7 +140,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, similarity: float = 0.8)
     size = int(shingle)
     sketched = stored(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            lambda batches: _sketch_batches(batches, size),
+            lambda batches: tidied(_sketch_batches(batches, size)),
             "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>",
         ),
         "sketches",
@@ -193,6 +194,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, similarity: float = 0.8)
         group = group.iloc[np.argsort(group["doc_id"] != group["leader"], kind="stable")]  # the leader links most
         sets = list(shingle_sets(pa.array(group["text"], pa.large_string()), size))
         found = _links(group["doc_id"].to_numpy(), sets, group["block"].to_numpy(), similarity)
+        if sum(map(len, sets)) > LARGE_GROUP:
+            give_back()
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     similar = dealt.join(texts, "doc_id").groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")

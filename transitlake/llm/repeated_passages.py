@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import keep_matching, stored
-from transitlake.llm.words import U, Pieces, mix, powers, text_slices, words_of
+from transitlake.llm.words import U, Pieces, mix, powers, text_slices, tidied, words_of
 
 PAIR_ROUNDS = 3
 LONGEST = 6  # words in a symbol
+PART = 1 << 15  # words that are labelled at a time
 FAR = 1 << 20  # a stretch reaching this far out lies in no window
 _LENGTH_BITS = 8
 
@@ -91,8 +92,15 @@ def _name_pairs(s: Symbols, turn: int) -> Symbols:
 
 
 def window_labels(words: Pieces, window: int) -> np.ndarray:
-    """A label for the window that begins at each word; equal windows have equal labels."""
+    """A label for the window that begins at each word; equal windows have equal labels.
+
+    The label depends on nothing outside the window, so long texts are worked through in parts that
+    overlap by a window.
+    """
     n = len(words.hash)
+    if n > 2 * PART:
+        parts = (words.cut(k, min(n, k + PART + window)) for k in range(0, n, PART))
+        return np.concatenate([window_labels(part, window)[:PART] for part in parts])
     at = np.arange(n)
     opens = np.zeros(n + 1, bool)
     opens[words.first] = True
@@ -231,7 +239,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     in the stretch) and ``tag`` (which text, where a doc_id repeats).
     """
     named = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stretches = stored(named.mapInArrow(lambda b: _stretches(b, window, False), _STRETCH), "stretches")
+    stretches = stored(named.mapInArrow(lambda b: tidied(_stretches(b, window, False)), _STRETCH), "stretches")
     common = stretches.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(stretches.join(common, "label", "left_semi"), "shared-stretches")
     kinds = stored(shared.groupBy("label", "content").agg(F.min("doc_id").alias("earliest")), "stretch-kinds")
@@ -241,7 +249,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     mixed = kinds.groupBy("label").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("label")
     first = stored(kinds.join(mixed, "label", "left_semi").withColumnRenamed("earliest", "doc_id"), "unlike-stretches")
     texts = keep_matching(named, first.select("doc_id").distinct(), "doc_id")
-    full = texts.mapInArrow(lambda b: _stretches(b, window, True), _STRETCH + ", windows array<long>")
+    full = texts.mapInArrow(lambda b: tidied(_stretches(b, window, True)), _STRETCH + ", windows array<long>")
     full = keep_matching(full, first.select("label").distinct(), "label").join(first, ["label", "content", "doc_id"], "left_semi")
     full = stored(full.select("label", "doc_id", "tag", "start", "windows"), "window-hashes")
     single = full.select("label", "doc_id", "tag", "start", F.posexplode("windows").alias("step", "window"))
@@ -273,5 +281,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     rest = keep_matching(docs, ids, "doc_id", inside=False).select("*", none)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return touched.unionByName(rest).mapInArrow(
-        lambda b: _without(b, window), schema + ", n_words long, n_removed long, kept_text string"
+        lambda b: tidied(_without(b, window)), schema + ", n_words long, n_removed long, kept_text string"
     )

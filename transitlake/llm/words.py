@@ -6,6 +6,7 @@ carriage return.  Texts are read straight from Arrow's buffers; null texts count
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -60,6 +61,31 @@ class Pieces:
     def row(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def cut(self, low: int, high: int) -> Pieces:
+        """The pieces from number ``low`` up to ``high``."""
+        return Pieces(self.start[low:high], self.end[low:high], self.hash[low:high], np.clip(self.first, low, high) - low)
+
+
+_libc = ctypes.CDLL(None)
+
+
+def give_back() -> None:
+    """Return memory that is held but no longer used to the system."""
+    _powers[:] = [np.ones(1, U), np.ones(1, U)]
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):  # glibc keeps freed memory until told otherwise
+        _libc.malloc_trim(0)
+
+
+def tidied(steps: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on what ``steps`` makes; give unused memory back at the end.
+
+    Spark uses its Python workers again, for later stages as well.  Each would otherwise go on
+    holding the most that any of its tasks ever needed.
+    """
+    yield from steps
+    give_back()
+
 
 def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about ``size`` bytes: first row, the bytes, each text's bounds in them."""
@@ -79,11 +105,19 @@ def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) ->
 
 
 def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
-    """64-bit hash of each byte range; ``fold`` takes A-Z as a-z."""
-    up, down = powers(len(data))
-    total = np.zeros(len(data) + 1, U)
-    np.cumsum((_FOLDED if fold else _BYTE)[data] * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(U) * U(0xD6E8FEB86659FD93))
+    """64-bit hash of each byte range, given in ascending order; ``fold`` takes A-Z as a-z."""
+    out, at, table = np.empty(len(start), U), 0, _FOLDED if fold else _BYTE
+    while at < len(start):  # a long text is worked through in parts
+        low = int(start[at])
+        to = max(at + 1, int(np.searchsorted(start, low + SLICE_BYTES)))
+        first, last = start[at:to] - low, end[at:to] - low
+        n = int(last[-1])
+        up, down = powers(n)
+        total = np.zeros(n + 1, U)
+        np.cumsum(table[data[low : low + n]] * up[:n], out=total[1:])
+        out[at:to] = mix((total[last] - total[first]) * down[first] + (last - first).astype(U) * U(0xD6E8FEB86659FD93))
+        at = to
+    return out
 
 
 def words_of(data: np.ndarray, bounds: np.ndarray, fold: bool = False) -> Pieces:
