@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from transitlake.llm import byte_bpe
 from transitlake.llm.storage import stored
+from transitlake.llm.words import tidied
 
 #: Pieces of one length are numbered in this many parts, so a common length is no single task.
 NUMBERING_PARTS = 256
@@ -101,11 +102,10 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Slot], int
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = byte_bpe.encoder(path)
     for batch in batches:
         rows: list[tuple] = []
         for doc_id, value in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            ids = np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(byte_bpe.encode(value.as_py() or "", path), end_id).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 rows.append((doc_id, k, start, end - start, zlib.crc32(ids[start:end].tobytes())))
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    pieces = stored(rows.mapInArrow(lambda batches: _pieces(batches, tokenizer, capacity, end_id), schema), "pieces")
+    pieces = stored(rows.mapInArrow(lambda b: tidied(_pieces(b, tokenizer, capacity, end_id)), schema), "pieces")
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERING_PARTS)).alias("part")
 
     # At most `capacity` lengths times NUMBERING_PARTS rows, whatever the input.
