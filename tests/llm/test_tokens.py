@@ -1,14 +1,15 @@
-import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import sentencepiece
 import tokenizers
 
 from transitlake.llm.packing import pack_documents, plan_packing
-from transitlake.llm.piece_sampling import MergeSampler, sample_pieces
+from transitlake.llm.piece_sampling import MergeSampler, _draw, sample_pieces
 from transitlake.llm.token_counts import PrefixCounter, count_tokens
+from transitlake.llm.words import mix
 
 
 def test_counts_equal_the_tokenizer(docs, texts, tokenizer):
@@ -53,19 +54,62 @@ def test_plan_is_as_small_as_can_be_on_known_cases():
     assert plan_packing({}, 10)[1] == 0
 
 
-def test_sampled_pieces_decode_and_vary(docs, texts, tokenizer):
-    model = tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model")
+@pytest.fixture(scope="module")
+def model(tokenizer):
+    return tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+
+def test_sampled_pieces_decode_and_vary(docs, texts, model):
     rows = sample_pieces(docs, model, dropout=0.3).collect()
     assert len(rows) == len(texts) and all(r["restored"] for r in rows)
-    sampler, library = MergeSampler(model), sentencepiece.SentencePieceProcessor(model_file=model)
+    sampler = MergeSampler(model)
     text = "the weather was remarkably unpleasant"
-    assert sampler.encode(text).tolist() == library.encode(text)
-    varied = {tuple(sampler.encode(text, key, 0.3).tolist()) for key in range(20)}
-    assert len(varied) > 5 and all(sampler.decode(np.array(ids)) == text for ids in varied)
-
-
-def test_a_word_splits_anew_wherever_it_occurs(spark, tokenizer):
-    model = tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model")
+    varied = sampler.encode([text] * 20, list(range(20)), 0.3)
+    assert len({tuple(ids) for ids in varied}) > 5 and all(sampler.decode(ids) == text for ids in varied)
+
+
+def test_pieces_without_dropout_equal_the_library(texts, model):
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    plain = [t for _, t in texts if "\n" not in t and "\t" not in t] + ["x" * 500 + " end", "a 漢字 \U0001f9ff."]
+    got = MergeSampler(model).encode(plain, [0] * len(plain))
+    assert [ids.tolist() for ids in got] == [library.encode(t) for t in plain]
+
+
+def merged(word, pieces, skip):
+    """The pieces of one word: the best neighbours merge first, unless the draw for that merge says no."""
+    parts, refused = [(c, k) for k, c in enumerate(word)], set()
+    turn = 0
+    while True:
+        pairs = [
+            (pieces[a[0] + b[0]], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a[0] + b[0] in pieces and (a, b) not in refused
+        ]
+        if not pairs:
+            return [part for part, _ in parts]
+        k = min(pairs)[1]
+        if skip(turn):
+            refused.add((parts[k], parts[k + 1]))
+        else:
+            parts[k : k + 2] = [(parts[k][0] + parts[k + 1][0], parts[k][1])]
+        turn += 1
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
+def test_pieces_equal_a_plain_merge_loop(model, dropout):
+    sampler = MergeSampler(model)
+    pieces = {sampler.bytes[k].decode(): r for r, k in enumerate(sampler.id.tolist())}
+    words = [" remarkably", " unpleasant", " antidisestablishmentarianism", " it's", "  12,000", " " + "unpleasant" * 9, " a"]
+    for word in words:
+        for key in range(60):
+            (ids,) = sampler.encode([word[1:]], [key], dropout)
+            draws = mix(np.array([key], np.uint64))
+
+            def skip(turn):
+                return int(_draw(draws, turn)[0]) < round(dropout * 2**32)
+
+            assert [sampler.bytes[k].decode() for k in ids] == merged(word, pieces, skip)
+
+
+def test_a_word_splits_anew_wherever_it_occurs(spark, model):
     word, long = " unpleasant", " " + "unpleasant" * 9
     rows = spark.createDataFrame([(k, t * 200) for t in (word, long) for k in (1, 2, 3, 3)], "doc_id long, text string")
     got, sampler = sample_pieces(rows, model).collect(), MergeSampler(model)
@@ -75,15 +119,17 @@ def test_a_word_splits_anew_wherever_it_occurs(spark, tokenizer):
     pieces = [sampler.bytes[k].decode() for k in got[0]["ids"]]
     splits = {tuple(w.split("|")) for w in "|".join(pieces).replace("| ", "\n ").split("\n")}
     assert len(splits) > 5
-    assert sampler.encode("unpleasant", 1, 1.0).tolist() == [sampler.ids[c] for c in " unpleasant"]
 
 
-def test_merges_are_skipped_at_the_given_rate(tokenizer):
-    sampler = MergeSampler(tokenizer.replace("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    whole, coin = sampler.encode("weather").tolist(), random.Random(2)
-    same = np.mean([sampler.encode("weather", key, 0.1).tolist() == whole for key in range(4000)])
-    tossed = [sampler._merge(" weather", iter([k for k in range(50) if coin.random() < 0.1]))[1] for _ in range(4000)]
-    assert abs(same - np.mean([[sampler.ids[p] for p in pieces] == whole for pieces in tossed])) < 0.05
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "x", "\n" * 1_000_000, "a" * 1_000_000, "b\n" + "\t" * 20_000 + "<|endoftext|>" + " " * 20_000 + "."])
+def test_very_long_runs(spark, tokenizer, model, text):
+    library = tokenizers.Tokenizer.from_file(tokenizer)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    pieces = {r["start"]: r for r in pack_documents(docs, tokenizer).collect()}
+    assert sum(r["length"] for r in pieces.values()) == len(ids)
+    assert all(zlib.crc32(ids[a : a + r["length"]].tobytes()) == r["ids_crc32"] for a, r in pieces.items())
+    assert sample_pieces(docs, model).first()["restored"]
 
 
 def test_empty_tables(docs, tokenizer):
