@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import keep_matching, stored
-from transitlake.llm.words import U, Pieces, hash_ranges, sequence_hashes, text_slices, words_of
+from transitlake.llm.words import U, Pieces, hash_ranges, sequence_hashes, text_slices, tidied, words_of
 
 SAMPLE_DOCUMENTS = 20_000  # labelled documents that the model is fitted on, at most
 STEMS = (4, 5, 6)  # bytes of a word's beginning that have a score of their own
@@ -39,6 +39,7 @@ class ToxicityModel:
     scores: np.ndarray
     cost: float  # of a word without a score
     rate: float  # decay of the chance of a passage with its score
+    words: float  # in an average clean text
     weight: float
     bias: float
 
@@ -87,6 +88,7 @@ def segments(scores: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    least = -np.log(model.words + 1)  # nothing found, in a text of any length
     for batch in batches:
         evidence, passages = [], []
         for _, data, bounds in text_slices(batch.column("text")):
@@ -96,7 +98,8 @@ def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator
                 length = np.log(hi - lo + 1)
                 found = segments(scores[lo:hi], model.cost) if scores[lo:hi].any() else []
                 clear = [(a, b, model.rate * s - length) for a, b, s in found if model.rate * s > length]
-                evidence.append(sum(e for _, _, e in clear) if clear else max((model.rate * s for _, _, s in found), default=0.0) - length)
+                highest = max((model.rate * s - length for _, _, s in found), default=least)
+                evidence.append(sum(e for _, _, e in clear) if clear else max(least, highest))
                 passages.append([{"start": a, "end": b, "evidence": e} for a, b, e in clear])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("evidence", pa.float64())]))
         score = model.probability(np.array(evidence, float))
@@ -155,10 +158,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = keep_matching(docs.select("doc_id", "text"), sample.select("doc_id"), "doc_id").join(sample, "doc_id")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
     # Copies of a document count once, else whatever they say would look toxic or clean.
-    texts = texts.mapInArrow(_copy_keys, "doc_id long, text string, toxic int, copy long")
+    texts = texts.mapInArrow(lambda b: tidied(_copy_keys(b)), "doc_id long, text string, toxic int, copy long")
     texts = texts.groupBy("copy").agg(F.min_by(F.struct("doc_id", "text", "toxic"), "doc_id").alias("one")).select("copy", "one.*")
     texts = stored(texts.withColumn("apart", (F.pmod("copy", F.lit(4)) == 0).cast("int")), "labelled-texts")
-    counts = texts.where("apart = 0").select("text", "toxic").mapInArrow(_document_counts, "feature long, toxic long, clean long")
+    counts = texts.where("apart = 0").select("text", "toxic").mapInArrow(lambda b: tidied(_document_counts(b)), "feature long, toxic long, clean long")
     # At most a part of the words of the sample's toxic texts.
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= LEAST_TOXIC).toPandas()
     size = {bool(r["toxic"]): r["count"] for r in texts.where("apart = 0").groupBy("toxic").count().collect()}
@@ -175,23 +178,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     order = np.argsort(features)
     scores = np.minimum(odds[clear], TOP_SCORE)[order]
 
-    # Chance of each scored feature per word of clean text (some hundred words a document).
-    chance = max(1e-7, float((good[clear] + 0.5).sum() / max(1, n_good)) / 300) if clear.any() else 1e-7
+    n_words = F.avg(F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)))
+    length = max(1.0, texts.where("apart = 0 AND toxic = 0").agg(n_words).first()[0] or 0.0)
+    # Chance of each scored feature per word of clean text.
+    chance = max(1e-7, float((good[clear] + 0.5).sum() / max(1, n_good)) / length) if clear.any() else 1e-7
     mean = float(np.average(scores, weights=good[clear][order] + 0.5)) if clear.any() else 1.0
     cost = min(1.0, max(0.02, 2 * chance * mean))
     low, high = 1e-6, 20.0  # the rate at which a word's expected exponential score is one
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if chance * np.exp(middle * mean) + (1 - chance) * np.exp(-middle * cost) < 1 else (low, middle)
-    model = ToxicityModel(features[order], scores, cost, low, 0.0, 0.0)
+    model = ToxicityModel(features[order], scores, cost, low, length, 0.0, 0.0)
 
     rest = texts.where("apart = 1").select("doc_id", "text")
     seen = score_toxicity(rest, model).select("doc_id", "evidence").join(sample, "doc_id").toPandas()  # bounded by the sample
     truth = seen["toxic"].to_numpy(float)
     if not len(seen) or truth.min() == truth.max():
         share = (n_bad + 0.5 + truth.sum()) / (n_bad + n_good + 1 + len(truth))
-        return ToxicityModel(features[order], scores, cost, low, 0.0, float(np.log(share / (1 - share))))
-    return ToxicityModel(features[order], scores, cost, low, *_logistic(seen["evidence"].to_numpy(float), truth))
+        return ToxicityModel(features[order], scores, cost, low, length, 0.0, float(np.log(share / (1 - share))))
+    return ToxicityModel(features[order], scores, cost, low, length, *_logistic(seen["evidence"].to_numpy(float), truth))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -204,8 +209,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Returns a row per input row: ``doc_id``, ``evidence``, ``score`` (0 to 1, higher for
     toxic) and ``passages`` (word positions ``start`` and ``end``, ``evidence``).  Null and
-    empty texts have no passages and the lowest evidence of a clean text.
+    empty texts have no passages and the same evidence as any text without a toxic word, that of an
+    average clean one.
     """
     schema = "doc_id long, evidence double, score double, passages array<struct<start: int, end: int, evidence: double>>"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(lambda batches: _scored(batches, model), schema)
+    return rows.mapInArrow(lambda b: tidied(_scored(b, model)), schema)
