@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.storage import stored
-from transitlake.llm.words import U, hash_ranges, mix, text_slices
+from transitlake.llm.words import U, hash_ranges, mix, text_slices, tidied
 
 LONGEST = 4  # words in a phrase
 SAMPLE = 0.25  # share of the documents that proposes phrases
@@ -32,7 +32,7 @@ SAMPLE = 0.25  # share of the documents that proposes phrases
 CAUTION = 0.5
 MAP_BITS = 27  # the map of proposed phrases has 2 ** MAP_BITS bits, 16 MB
 SCALE = 2_000_000
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -53,13 +53,13 @@ class Words:
     language: np.ndarray
     hash: np.ndarray
 
-    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """A key for the phrase of ``length`` words from each word on, and whether it stays in its piece."""
-        n = max(0, len(self.hash) - length + 1)
-        key = self.language[:n].copy()
-        for k in range(length):
-            key = mix(key * U(3) + self.hash[k : k + n])
-        return key, self.piece[:n] == self.piece[length - 1 : length - 1 + n]
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: keys of the phrases from each word on, whether they stay in a piece, and the keys one word shorter."""
+        key = self.language
+        for length in range(1, min(longest, len(self.hash)) + 1):
+            n = len(self.hash) - length + 1
+            shorter, key = key, mix(key[:n] * U(3) + self.hash[length - 1 :])
+            yield length, key, self.piece[:n] == self.piece[length - 1 :], shorter
 
     def texts(self, first: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin with the words ``first``, joined by single spaces."""
@@ -100,9 +100,9 @@ def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> U(3)] >> (at & U(7)).astype(np.uint8)) & np.uint8(1) > 0
 
 
-def _admitted(words: Words, bits: np.ndarray, length: int) -> np.ndarray:
-    """Whether both parts of each phrase are in the map."""
-    parts = _has(bits, words.phrases(length - 1)[0])
+def _admitted(bits: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Whether both parts of each phrase, one word shorter, are in the map."""
+    parts = _has(bits, shorter)
     return parts[:-1] & parts[1:]
 
 
@@ -110,12 +110,13 @@ def _count_keys(batches: Iterator[pa.RecordBatch], new: np.ndarray | None, old:
     """Count phrases that ``new`` admits and ``old`` did not; all of them without ``new``."""
     for batch in batches:
         for words, _, _ in _words(batch):
-            for length in range(1 if old is None else 2, longest + 1):
-                keys, wanted = words.phrases(length)
-                if length > 1 and new is not None and len(keys):
-                    wanted &= _admitted(words, new, length)
+            for length, keys, wanted, shorter in words.phrases(longest):
+                if length == 1 and old is not None:
+                    continue
+                if length > 1 and new is not None:
+                    wanted &= _admitted(new, shorter)
                     if old is not None:
-                        wanted &= ~_admitted(words, old, length)
+                        wanted &= ~_admitted(old, shorter)
                 keys, counts = np.unique(keys[wanted], return_counts=True)
                 size = pa.array(np.full(len(keys), length, np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), size, pa.array(counts)], names=["key", "size", "n"])
@@ -127,8 +128,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterato
         for words, code, names in _words(batch):
             found = np.bincount(code, minlength=len(names))
             columns = [([""] * len(names), np.arange(len(names)), np.zeros(len(names), np.int64), found)]
-            for length in range(1, LONGEST + 1):
-                keys, wanted = words.phrases(length)
+            for length, keys, wanted, _ in words.phrases(LONGEST):
                 at = np.flatnonzero(wanted & _has(bits, keys))
                 _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                 columns.append((words.texts(at[first], length), code[at[first]], np.full(len(first), length), counts))
@@ -161,7 +161,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = SAMPLE) -
 
     def counted(texts: DataFrame, new: np.ndarray | None = None, old: np.ndarray | None = None, longest: int = LONGEST) -> DataFrame:
         shared = context.broadcast((new, old))
-        keys = texts.mapInArrow(lambda batches: _count_keys(batches, *shared.value, longest), "key long, size int, n long")
+        keys = texts.mapInArrow(lambda b: tidied(_count_keys(b, *shared.value, longest)), "key long, size int, n long")
         return keys.groupBy("key", "size").agg(F.sum("n").alias("n"))
 
     some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
@@ -178,7 +178,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = SAMPLE) -
         old, new = new, new | _bit_map(missed)
 
     bits = context.broadcast(_bit_map(frequent))
-    texts = docs.mapInArrow(lambda batches: _count_texts(batches, bits.value), "lang string, phrase string, size int, f long")
+    texts = docs.mapInArrow(lambda b: tidied(_count_texts(b, bits.value)), "lang string, phrase string, size int, f long")
     return texts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
 
 
