@@ -28,6 +28,7 @@ def test_reports_match_sql(spark, request, folder):
     con = duck(folder)
     assert rows(jobs.disruption_episodes(spark, folder).collect()) == rows(con.execute(disruptions.DISRUPTION_EPISODES_SQL).fetchall())
     assert rows(jobs.knock_on_delays(spark, folder).collect()) == rows(con.execute(disruptions.KNOCK_ON_DELAYS_SQL).fetchall())
+    assert rows(jobs.repeat_failures(spark, folder).collect()) == rows(con.execute(disruptions.REPEAT_FAILURES_SQL).fetchall())
 
 
 def test_disruption_goes_on_over_midnight_and_ends_after_the_pause(spark):

@@ -210,6 +210,11 @@ def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return disruptions.knock_on_delays(delays(spark, data_dir))
 
 
+def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cause comes back on the same vehicle within 30 days."""
+    return disruptions.repeat_failures(delays(spark, data_dir))
+
+
 def route_delay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of an incident per line, weekday and hour, with the latest year's outcome."""
     return forecast.route_delay_probability(delays(spark, data_dir))

@@ -1,6 +1,6 @@
-"""What incidents have to do with each other: disruptions on a route, and knock-on delays between modes.
+"""What incidents have to do with each other: disruptions on a route, knock-on delays between modes, repeated failures.
 
-Both reports look at neighbours in time.  A busy line or station may hold a large share of all
+The reports look at neighbours in time.  A busy line or station may hold a large share of all
 incidents, so none of them is sorted as one group: rows are first reduced to distinct moments, then
 compared within a day, and only the few stretches that a day leaves are compared across days.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.dates import is_clock_time, wall_clock, wall_seconds
+from transitlake.operators.sizing import broadcast_if_small
 
 DAY = 86400
 
@@ -137,3 +138,45 @@ SELECT p.station, p.source, p.other, CAST(count(*) AS BIGINT) AS n,
 FROM pairs p JOIN moments m ON m.station = p.station AND m.source = p.source
 GROUP BY p.station, p.source, p.other
 """
+
+
+def repeat_failures(delays: DataFrame, within_days: int = 30) -> DataFrame:
+    """How often a cause comes back on the same vehicle within ``within_days``, per source and code.
+
+    A case is a source, vehicle, code and date; rows without a code, or with a vehicle that is NULL
+    or 0, are none.  Returns n (cases), n_returned, and p_return: the chance of a return, allowing
+    for cases near the end of the data, which were watched for less time (the Kaplan-Meier method).
+    """
+    latest = delays.groupBy("source").agg(F.max("date").alias("latest"))
+    cases = delays.where("code IS NOT NULL AND vehicle <> 0").select("source", "vehicle", "code", "date").distinct()
+    later = F.lead("date").over(Window.partitionBy("source", "vehicle", "code").orderBy("date"))
+    cases = cases.withColumn("later", later).join(broadcast_if_small(latest), "source")
+    days = F.least(F.date_diff(F.coalesce("later", "latest"), F.col("date")), F.lit(within_days + 1))
+    returned = F.col("later").isNotNull() & (days <= within_days)
+    counts = cases.groupBy("source", "code", days.alias("days")).agg(F.count(F.lit(1)).alias("n"), F.count_if(returned).alias("back"))
+    # At most within_days + 2 rows for each source and code.
+    watched = F.sum("n").over(Window.partitionBy("source", "code").orderBy(F.desc("days")))
+    stays = F.when(F.col("days").between(1, within_days), 1 - F.col("back") / F.col("watched"))
+    return (
+        counts.withColumn("watched", watched)
+        .groupBy("source", "code")
+        .agg(F.sum("n").alias("n"), F.sum("back").alias("n_returned"), (1 - F.coalesce(F.product(stays), F.lit(1.0))).alias("p_return"))
+    )
+
+
+REPEAT_FAILURES_SQL = """
+WITH cases AS (
+    SELECT DISTINCT source, vehicle, code, date FROM loaded_delays WHERE code IS NOT NULL AND vehicle <> 0
+), followed AS (
+    SELECT c.*, lead(c.date) OVER (PARTITION BY c.source, vehicle, code ORDER BY c.date) AS later, latest
+    FROM cases c JOIN (SELECT source, max(date) AS latest FROM loaded_delays GROUP BY source) USING (source)
+), timed AS (
+    SELECT source, code, coalesce(later, latest) - date AS days, later IS NOT NULL AS back FROM followed
+), chances AS (
+    SELECT t.source, t.code, d, count(*) FILTER (WHERE back AND days = d) AS r, count(*) AS w
+    FROM timed t JOIN range(1, 31) AS steps(d) ON days >= d GROUP BY ALL
+)
+SELECT source, code, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE back AND days <= 30) AS BIGINT) AS n_returned,
+       1 - coalesce((SELECT product(1 - r / w) FROM chances c WHERE c.source = t.source AND c.code = t.code), 1) AS p_return
+FROM timed t GROUP BY source, code
+"""
