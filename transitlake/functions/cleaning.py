@@ -36,6 +36,11 @@ def trim_text(c: Column) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def single_spaced(c: Column) -> Column:
+    """``trim_text`` with one space for each inner run of Unicode white space."""
+    return F.regexp_replace(trim_text(c), r"(?U)[\s\x1c-\x1f]+", " ")
+
+
 def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """First layout in ``formats`` that parses the text, else NULL.
 

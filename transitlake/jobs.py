@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import audits, disruptions, etl, forecast, loads, quality, reports, warehouse
+from transitlake.plans import audits, causes, disruptions, drivers, etl, forecast, loads, quality, reports, stations, warehouse
 from transitlake.schema import BATCH_COLUMNS, MODES
 from transitlake.session import fresh_path
 from transitlake.sources.catalog import ExtractCatalog
@@ -220,6 +220,21 @@ def route_delay_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.route_delay_probability(delays(spark, data_dir))
 
 
+def delay_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that each line, station, cause and hour adds to a delay."""
+    return drivers.delay_drivers(delays(spark, data_dir))
+
+
+def station_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent station name that each rare, misspelled or abbreviated one most likely means."""
+    return stations.station_corrections(delays(spark, data_dir))
+
+
+def incident_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Causes of delays in all modes, from the code lookup or else the raw incident text."""
+    return causes.incident_causes(extract_catalog(spark, data_dir), code_lookup(spark, data_dir))
+
+
 # ---------------------------------------------------------------- ingest
 
 
