@@ -92,6 +92,19 @@ def test_words_count_however_the_texts_are_dealt(spark):
         assert far[8] == 1 and all(far[k] < 0.01 for k in range(8))
 
 
+def test_texts_of_uncommon_words_are_far(spark):
+    # Made-up language of 60 common and many rare words; the last text is random letters with some common words.
+    draw = random.Random(4)
+    common, rare = [f"c{k}" for k in range(60)], [f"r{k}" for k in range(20_000)]
+    texts = [" ".join(draw.choice(common) if draw.random() < 0.4 else draw.choice(rare) for _ in range(400)) for _ in range(200)]
+    noise = common + ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(2000)]
+    draw.shuffle(noise)
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*texts, " ".join(noise)])], "doc_id long, text string, lang string")
+    judged = {r["doc_id"]: r for r in judge_quality(docs, language_references(docs)).collect()}
+    assert not judged[200]["base_failed"] and not judged[200]["kept"]
+    assert all(judged[k]["kept"] and judged[k]["common_distance"] < 0.15 for k in range(200))
+
+
 def test_segments_are_the_best_passages():
     scores = np.array([0, 3, 0, 2, 0, 0, 0, 0, 0, 0, 4, 0], float)
     assert segments(scores, 1.0) == [(1, 4, 4.0), (10, 11, 4.0)]

@@ -72,7 +72,7 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(docs, language_references(docs))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "character_distance", "word_distance",
+        "character_distance", "word_distance", "common_distance",
     )
 
 

@@ -1,10 +1,11 @@
 """Quality rules: fixed floors, and how far a text's make-up is from its language's.
 
-Two histograms describe a text: its characters by class, and its words by whether they are
-one of the language's common words, and which.  The same over all documents of a language
-is the reference.  The Jensen-Shannon distance between the two, from 0 to 1, is small for
-prose and large for tables of symbols, shouted text, code or lists of names.  Short texts
-stray by chance, so the distance counts only from a number of words on.
+Three histograms describe a text: its characters by class, its common words by which of the
+language's common words they are, and all its words by whether they are common at all.  The
+same over all documents of a language is the reference.  The Jensen-Shannon distance between
+the two, from 0 to 1, is small for prose and large for tables of symbols, shouted text, code,
+lists of names or random letters.  Short texts stray by chance, so the distance counts only
+from a number of words on.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from transitlake.llm.storage import stored
 from transitlake.llm.words import SPACE, U, Pieces, hash_ranges, mix, sequence_hashes, text_slices, words_of
 
+REFERENCE = ("lang", "classes", "words", "counts", "all_words")
 COMMON_WORDS = 50
 LEAST_WORDS = 50  # shorter texts fail
 GUARD_WORDS = 100  # the distance counts from here on
 FARTHEST_CHARACTERS = 0.45
 FARTHEST_WORDS = 0.75
+FARTHEST_COMMON = 0.3
 
 # Classes of bytes: space, lower case, upper case, digit, full stop and comma, other marks, above ASCII.
 _CLASS = np.full(256, 5, np.int8)
@@ -102,6 +105,7 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 parts.append((np.full(_CLASSES, code), np.zeros(_CLASSES, np.int8), np.arange(_CLASSES), sums))
                 names, n = np.unique(words.hash[own[words.row()] == code], return_counts=True)
                 parts.append((np.full(len(names), code), np.ones(len(names), np.int8), names.view(np.int64), n))
+                parts.append((np.array([code]), np.array([2], np.int8), np.array([0]), np.array([n.sum()])))
         for code, kind, value, n in parts:
             columns = [languages.take(pa.array(code)), pa.array(kind.astype(np.int32)), pa.array(value), pa.array(n.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["lang", "kind", "value", "n"])
@@ -113,7 +117,7 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """A row per language: counts of character classes, its common words' hashes, and their counts.
+    """A row per language: counts of character classes, its common words' hashes, their counts, and that of all words.
 
     Gathered over all documents and stored, with ``COMMON_WORDS`` words for each language.
     """
@@ -125,8 +129,9 @@ def language_references(docs: DataFrame) -> DataFrame:
     def listed(kind: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("value", "n"))))
 
-    found = top.groupBy("lang").agg(listed(0).alias("c"), listed(1).alias("w"))
-    return stored(found.select("lang", F.col("c.n").alias("classes"), F.col("w.value").alias("words"), F.col("w.n").alias("counts")), "languages")
+    total = F.coalesce(F.max(F.when(F.col("kind") == 2, F.col("n"))), F.lit(0))
+    found = top.groupBy("lang").agg(listed(0).alias("classes"), listed(1).alias("w"), total.alias("all_words"))
+    return stored(found.select("lang", "classes.n", "w.value", F.col("w.n").alias("counts"), "all_words").toDF(*REFERENCE), "languages")
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -146,10 +151,11 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             folded, row = hash_ranges(data, words.start, words.end, fold=True), words.row()
             characters = _character_counts(data, bounds)
             n_words, letters = np.diff(words.first), (data & 0xC0) != 0x80
-            own, by_class, by_word = codes[offset : offset + n_rows], np.zeros(n_rows), np.zeros(n_rows)
+            own, (by_class, by_word, by_common) = codes[offset : offset + n_rows], np.zeros((3, n_rows))
             for code in np.unique(own):
                 at = own == code
-                classes, common, n = (batch.column(c)[offset + int(np.argmax(at))].values for c in ("classes", "words", "counts"))
+                first = offset + int(np.argmax(at))
+                classes, common, n = (batch.column(c)[first].values for c in ("classes", "words", "counts"))
                 if classes is None:
                     continue
                 by_class[at] = jensen_shannon(characters[at].astype(float), classes.to_numpy().astype(float))
@@ -161,6 +167,8 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     hit = common[place] == word
                     counts = np.bincount(text[hit] * width + place[hit], minlength=n_rows * width).reshape(n_rows, width)
                     by_word[at] = jensen_shannon(counts[at].astype(float), n)
+                    known = np.stack([counts.sum(axis=1), n_words - counts.sum(axis=1)], axis=1)[at].astype(float)
+                    by_common[at] = jensen_shannon(known, np.array([n.sum(), batch.column("all_words")[first].as_py() - n.sum()]))
             columns = {
                 "n_words": n_words,
                 "word_chars": _sums(letters & ~SPACE[data], bounds),
@@ -169,6 +177,7 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_repeat_words": _repeated_words(words),
                 "character_distance": by_class,
                 "word_distance": by_word,
+                "common_distance": by_common,
             }
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(offset, n_rows), *(pa.array(c) for c in columns.values())], names=["doc_id", *columns]
@@ -181,19 +190,21 @@ def judge_quality(docs: DataFrame, references: DataFrame) -> DataFrame:
     Returns a row per input row: ``doc_id``; ``n_words``, ``word_chars`` (characters in
     words), ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one),
     ``n_repeat_words`` (words in three-word windows found twice or more);
-    ``character_distance`` and ``word_distance``; ``base_failed`` (fewer than
+    ``character_distance``, ``word_distance`` (of the common words among each other) and
+    ``common_distance`` (of common and uncommon words); ``base_failed`` (fewer than
     ``LEAST_WORDS`` words, or over half of them repeated) and ``kept``.
 
-    A null text counts as empty and fails.  A null language is a language of its own.  Both
+    A null text counts as empty and fails.  A null language is a language of its own.  All
     distances are 0 for a language that ``references`` does not have.
     """
     schema = (
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "character_distance double, word_distance double"
+        "character_distance double, word_distance double, common_distance double"
     )
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
     rows = rows.join(references, "lang", "left")  # few languages are sent to every executor, many are joined by a shuffle
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (F.col("character_distance") > FARTHEST_CHARACTERS) | (F.col("word_distance") > FARTHEST_WORDS)
+    far |= F.col("common_distance") > FARTHEST_COMMON
     judged = rows.mapInArrow(_judged, schema).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~(F.col("base_failed") | ((F.col("n_words") >= GUARD_WORDS) & far)))
