@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlake.plans import warehouse
-from transitlake.schema import BATCH_COLUMNS
+from transitlake.schema import BATCH_COLUMNS, FACT_SCHEMA
 
 BATCH_SCHEMA = (
     "date date, time string, day string, station string, line string, bound string, code string, "
@@ -79,3 +79,18 @@ def test_monthly_summary_keeps_previous_version_until_refreshed(spark, scratch):
         (dt.date(2024, 7, 1), "subway", 1),
         (dt.date(2024, 8, 1), "subway", 1),
     ]
+
+
+def test_lookups_find_a_station_or_a_line_in_few_files(spark, scratch):
+    # Made-up incidents of one year: every station has incidents on several lines.
+    rows = spark.range(40_000).selectExpr(
+        "id", "date_add(DATE'2024-01-01', CAST(id % 366 AS INT)) AS date", "concat('S', id * 7919 % 400) AS station",
+        "concat('L', id * 104729 % 97) AS line", "'bus' AS source",
+    )
+    rows = rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA))
+    table = spark.read.parquet(warehouse.write_layout(rows, scratch, rows_per_part=400))
+    files = table.withColumn("file", F.input_file_name())
+    n_files = files.select("file").distinct().count()
+    per_value = [files.groupBy(c).agg(F.count_distinct("file").alias("n")).agg(F.avg("n")).first()[0] for c in ("station", "line")]
+    assert n_files > 80 and all(n < n_files / 4 for n in per_value)
+    assert warehouse.read_layout(spark, scratch).exceptAll(rows).count() == 0 and table.count() == rows.count()

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,23 +208,37 @@ def bulk_load(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
 ROWS_PER_PART = 2_000_000
 
 
+def crossed(*columns: str, bits: int = 12) -> Column:
+    """A place on a space-filling curve through the hashes of ``columns``.
+
+    Rows near each other on the curve share few values of any of the columns, so files cut from it
+    each hold a small part of the values, of every column alike.
+    """
+    hashes = [F.xxhash64(c) for c in columns]
+    taken = [
+        F.shiftleft(F.getbit(h, F.lit(b)).cast("long"), b * len(hashes) + k) for b in range(bits) for k, h in enumerate(hashes)
+    ]
+    return reduce(lambda a, b: a.bitwiseOR(b), taken)
+
+
 def write_layout(delays: DataFrame, root: str, rows_per_part: int = ROWS_PER_PART) -> str:
     """Write ``delays`` as a new version below ``root``, partitioned by source and year.
 
-    Rows are range-partitioned on (source, date, id) in parts of about ``ROWS_PER_PART``, so
-    each task writes a contiguous span of one mode, a busy day of a large table is spread
-    over several tasks, and the parts do not grow with the table.  They are sorted by date inside
-    each file, so Parquet row-group statistics prune date ranges.  The version becomes
-    visible to :func:`read_layout` only once its write has committed.  Returns its path.
+    A year of a mode is cut into parts of about ``ROWS_PER_PART`` that lie together on a curve
+    through its stations and lines, so a station or a line is found in few files; Bloom filters
+    tell which.  A busy station is cut further by date, and parts do not grow with the table.
+    Each file is sorted by date, so Parquet's page statistics prune date ranges.  The version
+    becomes visible to :func:`read_layout` only once its write has committed.  Returns its path.
     """
     spark = delays.sparkSession
     path = f"{root.rstrip('/')}/{new_version_name()}"
     n_parts = -(-delays.count() // rows_per_part) or 1
     (
         _with_year(delays)
-        .repartitionByRange(n_parts, "source", "date", "id")
+        .repartitionByRange(n_parts, "source", "year", crossed("station", "line"), "date", "id")
         .sortWithinPartitions("source", "year", "date")
         .write.partitionBy("source", "year")
+        .options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in ("station", "line")})
         .parquet(path)
     )
     return path
