@@ -341,12 +341,12 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
 def ingest_folder(spark: SparkSession, raw_dir: str, landed_dir: str, out_dir: str) -> DataFrame:
     """Clean a folder of raw CSV files, workbooks and code lookups into the four exports.
 
-    The parsed files are stored in ``landed_dir``, the exports in ``out_dir``, and next to them
+    The exports are stored in ``out_dir``, the parsed files in ``landed_dir``, and next to these
     ``skipped_files.csv``, which names each data file that could not be read, and why.
     """
     catalog = land_extracts(spark, raw_dir, landed_dir)
     skipped = catalog_src.skip_unreadable(catalog.files, catalog.sheets, catalog.rows).select("raw_file", "reason")
-    skipped.write.mode("overwrite").option("header", True).csv(f"{out_dir.rstrip('/')}/skipped_files.csv")
+    skipped.write.mode("overwrite").option("header", True).csv(f"{landed_dir.rstrip('/')}/skipped_files.csv")
     return etl.run_etl(spark, catalog, landed_lookup(catalog), out_dir)
 
 
