@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A pseudo-rotation (random signs and a Hadamard transform, three times) spreads a unit vector
-evenly over the axes; its bucket is the signed axis nearest to it.  Every table has its own
-rotation.  A query looks not only in its own bucket but in those of its ``probes`` nearest
-signed axes, and further on until they hold ``LEAST_SEEN`` vectors, which a small collection
-never has: there it sees all.  What the buckets hold is ranked by exact distance.
+evenly over the axes; its hash is the signed axis nearest to it.  Every table has two
+rotations of its own, and a bucket is a pair of signed axes, so there are thousands of
+buckets.  A query looks in the buckets nearest to it until they hold a number of vectors that
+grows more slowly than the collection (``GROWTH``): the more vectors there are, the nearer
+are the wanted ones, and the smaller is the share that has to be compared.  What the buckets
+hold is ranked by exact distance.
 """
 
 from __future__ import annotations
@@ -12,21 +14,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAST_SEEN = 5_000  # vectors that a query meets in each table, if there are as many
-BUCKET_ROWS = 20_000  # vectors of one bucket that a task compares at most, about
+GROWTH = 0.75  # a query meets effort * n ** GROWTH of n vectors in each table
+AXES = 64  # axes of a rotation that are looked at, so that no table has more than (2 * AXES) ** 2 buckets
+BLOCK_ROWS = 20_000  # vectors that a task compares with its queries, about
+BLOCK_QUERIES = 50_000  # queries that a task holds, about
 
 
-def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
-    """The table's pseudo-rotation of each row, on a power of two of dimensions."""
+def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """A pseudo-rotation of each row, on a power of two of dimensions."""
     size = 1 << max(0, vectors.shape[1] - 1).bit_length()
     out = np.zeros((len(vectors), size))
     out[:, : vectors.shape[1]] = vectors
-    signs = np.random.default_rng(table).choice((-1.0, 1.0), (3, size))
+    signs = np.random.default_rng(seed).choice((-1.0, 1.0), (3, size))
     for turn in range(3):
         out *= signs[turn]
         half = 1
@@ -38,65 +41,101 @@ def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     return out
 
 
-def _axes(vectors: np.ndarray, table: int) -> np.ndarray:
-    """The signed axes by nearness to each vector; axis k and its opposite are 2k and 2k + 1."""
-    turned = rotate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), table)
-    return np.argsort(-np.stack([turned, -turned], axis=2).reshape(len(turned), -1), axis=1, kind="stable")
+def _nearness(vectors: np.ndarray, table: int) -> list[np.ndarray]:
+    """How near each vector is to the signed axes of the table's two rotations; axis k and its opposite are 2k and 2k + 1."""
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    turned = [rotate(unit, 2 * table + k)[:, :AXES] for k in range(2)]
+    return [np.stack([t, -t], axis=2).reshape(len(t), -1) for t in turned]
 
 
-def _hashed(
-    batches: Iterator[pa.RecordBatch], tables: int, probes: int = 1, held: dict[tuple[int, int, int], int] | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Each vector with its bucket in every table; or, given how many vectors buckets hold, with all it has to look in."""
+def _matrix(lists: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten().to_numpy().reshape(-1, size)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], numbers: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Identifiers and vectors of one length, so many at a time that ``numbers`` are enough for their hashing."""
     for batch in batches:
         ids, lists = batch.column("vec_id").to_numpy(), batch.column("vector")
         sizes = lists.value_lengths().to_numpy()
-        slices = []  # so that all axes of a slice's vectors fit in memory
         for size in np.unique(sizes):
-            own, step = np.flatnonzero(sizes == size), max(1, (1 << 23) // int(size) ** 2)
-            slices += [(size, own[k : k + step]) for k in range(0, len(own), step)]
-        for size, own in slices:
-            vectors = lists.take(pa.array(own)).flatten().to_numpy().reshape(len(own), size)
-            for table in range(tables):
-                axes = _axes(vectors, table)
-                chosen = np.arange(axes.shape[1]) < np.ones((len(own), 1), int)
-                if held is not None:
-                    full = np.array([held.get((int(size), table, axis), 0) for axis in range(axes.shape[1])])[axes]
-                    chosen = (np.arange(axes.shape[1]) < probes) | (np.cumsum(full, axis=1) - full < LEAST_SEEN)
-                    chosen &= full > 0
-                row, place = np.nonzero(chosen)
-                edges = np.arange(len(row) + 1, dtype=np.int32) * np.int32(size)
-                keys = [np.full(len(row), size, np.int32), np.full(len(row), table, np.int32), axes[row, place].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[own][row]), pa.ListArray.from_arrays(edges, pa.array(vectors[row].ravel())), *map(pa.array, keys)],
-                    names=["vec_id", "vector", "size", "table", "axis"],
-                )
-
-
-def _ranked(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest rows of one bucket for each query, ties to the smaller vec_id."""
+            own, step = np.flatnonzero(sizes == size), max(1, numbers // int(size))
+            for k in range(0, len(own), step):
+                yield ids[own[k : k + step]], _matrix(lists.take(pa.array(own[k : k + step])), int(size))
+
+
+def _batch(ids: np.ndarray, vectors: np.ndarray, table: int, outer: np.ndarray, inner: pa.Array) -> pa.RecordBatch:
+    size = vectors.shape[1]
+    edges = np.arange(len(ids) + 1, dtype=np.int32) * np.int32(size)
+    keys = [np.full(len(ids), size, np.int32), np.full(len(ids), table, np.int32), outer.astype(np.int32)]
+    columns = [pa.array(ids), pa.ListArray.from_arrays(edges, pa.array(vectors.ravel())), *map(pa.array, keys), inner]
+    return pa.RecordBatch.from_arrays(columns, names=["vec_id", "vector", "size", "table", "outer", "inner"])
+
+
+def _filed(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
+    """Each vector with its bucket in every table: the nearest axes of both rotations."""
+    for ids, vectors in _slices(batches, 1 << 20):
+        for table in range(tables):
+            outer, inner = (near.argmax(axis=1) for near in _nearness(vectors, table))
+            yield _batch(ids, vectors, table, outer, pa.array(inner.astype(np.int32)))
+
+
+def _probing(
+    batches: Iterator[pa.RecordBatch], tables: int, held: dict[tuple[int, int], np.ndarray], enough: dict[int, float]
+) -> Iterator[pa.RecordBatch]:
+    """Each query with the buckets that it looks in: a row for each outer axis, with the set of inner ones as bits."""
+    for ids, vectors in _slices(batches, 1 << 12):
+        size = vectors.shape[1]
+        for table in range(tables):
+            outer, inner = _nearness(vectors, table)
+            full = held[size, table]
+            order = np.argsort(-(outer[:, :, None] + inner[:, None, :]).reshape(len(ids), -1), axis=1)
+            met = full[order]
+            wanted = (np.cumsum(met, axis=1) - met < enough[size]) & (met > 0)
+            chosen = np.zeros(wanted.shape, bool)
+            np.put_along_axis(chosen, order, wanted, axis=1)
+            chosen = chosen.reshape(len(ids), outer.shape[1], -1)
+            row, axis = np.nonzero(chosen.any(axis=2))
+            bits = np.packbits(chosen[row, axis], axis=1)
+            yield _batch(ids[row], vectors[row], table, axis, pa.array([b.tobytes() for b in bits], pa.binary()))
+
+
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
+
+def _ranked(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest rows of one block for each query, ties to the smaller vec_id."""
+    if not queries.num_rows or not rows.num_rows:
+        return _FOUND.empty_table()
+    rows, size = rows.sort_by("vec_id"), queries["size"][0].as_py()
+    ids, vectors, inner = rows["vec_id"].to_numpy(), _matrix(rows["vector"], size), rows["inner"].to_numpy()
+    bits = np.frombuffer(b"".join(queries["inner"].to_pylist()), np.uint8).reshape(queries.num_rows, -1)
     found = []
-    if len(queries) and len(rows):
-        rows = rows.sort_values("vec_id")
-        ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
-        for query, vector in zip(queries["vec_id"], queries["vector"], strict=True):
-            distance = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-            distance[ids == query] = np.inf
-            limit = np.partition(distance, k - 1)[k - 1] if len(distance) > k else np.inf
-            near = np.flatnonzero((distance <= limit) & (distance < np.inf))
-            near = near[np.argsort(distance[near], kind="stable")][:k]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near], "score": distance[near]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    for query, vector, looks in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], size), bits, strict=True):
+        own = np.flatnonzero(np.unpackbits(looks)[inner].astype(bool) & (ids != query))
+        distance = np.sqrt(((vectors[own] - vector) ** 2).sum(axis=1))
+        near = np.flatnonzero(distance <= np.partition(distance, k - 1)[k - 1]) if len(own) > k else np.arange(len(own))
+        near = near[np.argsort(distance[near], kind="stable")][:k]
+        found.append((np.full(len(near), query), ids[own[near]], distance[near]))
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_FOUND)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 10, tables: int = 4, probes: int = 16, column: str = "embedding"
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = 10,
+    tables: int = 4,
+    effort: float = 0.85,
+    least: int = 1_000,
+    column: str = "embedding",
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each query by Euclidean distance, from the probed buckets.
 
     ``vectors`` has ``vec_id`` and an array of numbers in ``column``; ``is_query`` picks the
     queries among its rows.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``, the exact distance.  Equal distances go to the smaller vec_id.
+    ``score``, the exact distance.  Equal distances go to the smaller vec_id.  In each of the
+    ``tables`` a query meets ``effort * n ** GROWTH`` of ``n`` vectors, but ``least`` if there
+    are as many; more effort finds more of the true neighbours.
 
     Rows without a vec_id and vectors that are null, empty, zero or hold nulls or non-finite
     numbers take no part, and vectors of different lengths are not compared.  Rows that
@@ -106,24 +145,38 @@ def nearest_neighbours(
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col(column).cast("array<double>").alias("vector"), is_query.alias("asks")
     ).where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    schema = "vec_id long, vector array<double>, size int, table int, axis int"
-    bucket = ["size", "table", "axis"]
-    index = rows.select("vec_id", "vector").mapInArrow(lambda b: _hashed(b, tables), schema)
-    # A row per bucket: tables times twice the dimensions.  Full buckets are split among tasks.
-    counts = index.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).collect()
-    held = {(r["size"], r["table"], r["axis"]): r["n"] for r in counts}
-    parts = rows.sparkSession.createDataFrame(
-        [(*key, -(-n // BUCKET_ROWS)) for key, n in held.items()], "size int, table int, axis int, parts int"
-    )
+    schema = "vec_id long, vector array<double>, size int, table int, outer int, inner "
+    block = ["size", "table", "outer"]
+    index = rows.select("vec_id", "vector").mapInArrow(lambda b: _filed(b, tables), schema + "int")
+    # A row per bucket: at most tables times (2 * AXES) ** 2 for each length of vectors.
+    held: dict[tuple[int, int], np.ndarray] = {}
+    for r in index.groupBy(*block, "inner").agg(F.count(F.lit(1)).alias("n")).collect():
+        axes = 2 * min(AXES, 1 << (r["size"] - 1).bit_length())
+        held.setdefault((r["size"], r["table"]), np.zeros(axes * axes, np.int64))[r["outer"] * axes + r["inner"]] = r["n"]
+    enough = {size: max(least, effort * int(full.sum()) ** GROWTH) for (size, _), full in held.items()}
     asked = rows.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"])
-    asked = asked.mapInArrow(lambda b: _hashed(b, tables, probes, held), schema)
-    index = index.join(F.broadcast(parts), bucket).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    asked = asked.join(F.broadcast(parts), bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    many = asked.limit(BLOCK_QUERIES + 1).count() > BLOCK_QUERIES
+    asked = asked.mapInArrow(lambda b: _probing(b, tables, held, enough), schema + "binary")
+    # Vectors with one outer axis are split among tasks, and so are the queries that look there.
+    asking = {tuple(r)[:3]: r["n"] for r in asked.groupBy(*block).agg(F.count(F.lit(1)).alias("n")).collect()} if many else {}
+    splits = []
+    for (size, table), full in held.items():
+        for outer, n in enumerate(full.reshape(int(len(full) ** 0.5), -1).sum(axis=1).tolist()):
+            splits.append((size, table, outer, -(-n // BLOCK_ROWS), -(-asking.get((size, table, outer), 1) // BLOCK_QUERIES)))
+    splits = F.broadcast(rows.sparkSession.createDataFrame(splits, "size int, table int, outer int, parts int, lists int"))
+
+    def one(of: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(of)).cast("int")
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    index = index.join(splits, block).withColumn("part", one("parts")).withColumn("list", each("lists")).drop("parts", "lists")
+    asked = asked.join(splits, block).where("parts > 0").withColumn("list", one("lists")).withColumn("part", each("parts")).drop("parts", "lists")
     found = (
-        asked.select("vec_id", "vector", *bucket, "part")
-        .groupBy(*bucket, "part")
-        .cogroup(index.select("vec_id", "vector", *bucket, "part").groupBy(*bucket, "part"))
-        .applyInPandas(lambda q, r: _ranked(q, r, k), "query_id long, vec_id long, score double")
+        asked.groupBy(*block, "part", "list")
+        .cogroup(index.groupBy(*block, "part", "list"))
+        .applyInArrow(lambda q, r: _ranked(q, r, k), "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(best))
