@@ -61,6 +61,21 @@ def test_unnamed_keys_are_learned_from_named_ones(spark):
     assert fit_selection(rows.limit(0)) == {}
 
 
+def test_trees_find_more_keys_than_telling_words(spark):
+    # Made-up keys, half of them named, and paths and product numbers, some behind a telling word by chance.
+    draw = random.Random(8)
+    texts, secret = [], {}
+    for k in range(400):
+        key = "".join(draw.choices("0123456789abcdef", k=40))
+        front = draw.choice(['token = "', 'value = "'])
+        path = "/".join(["data", "x" * draw.randrange(5, 9), f"part-{k}", "of", "the-long-list"])
+        texts.append(f'{front}{key}" in {draw.choice(["key", "file", "file", "file", "file", "file"])} {path} and 1.2.3.{k}')
+        secret[texts[-1]] = (len(front), len(front) + 40)
+    fitted, others = (spark.createDataFrame([(t,) for t in part], "text string") for part in (texts[:300], texts[300:]))
+    for row in find_personal_data(others, fit_selection(fitted)).collect():
+        assert [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == "key"] == [secret[row["text"]]]
+
+
 def test_quality_measures(docs, texts):
     rows = {r["doc_id"]: r for r in judge_quality(docs, language_references(docs)).collect()}
     for doc_id, text in texts:

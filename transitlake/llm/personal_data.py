@@ -6,8 +6,8 @@ country code, and access keys.  The first four kinds have an exact check, and wh
 is personal data for certain.  The other two have none, only now and then a telling word in
 front (``tel``, ``token =``).  All these outcomes label the candidates, and boosted trees
 learn from them what personal data looks like, without seeing the checks.  A threshold for
-each kind, set for a wanted precision, then selects telephone numbers and keys that nothing
-in the text names.
+each kind, calibrated on candidates that its trees were not fitted on, then selects telephone
+numbers and keys, also those that nothing in the text names.
 
 A candidate's features are yes-or-no questions, so candidates with the same answers are alike
 to the trees.  Counting them by their answers gives a small table, however many there are:
@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 PRECISION = 0.9
+NAMED = 0.25  # telling words must be at least this common in front of a kind to tell anything
 CONTEXT = 24  # characters before a candidate that are looked at
 
 _LOCAL, _KEY = "A-Za-z0-9._%+-", "A-Za-z0-9_+/-"
@@ -132,32 +133,50 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     return matches.select(*(docs[c] for c in docs.columns if c != "candidates"), F.concat(*each).alias("candidates"))
 
 
+def _trees(rows: DataFrame, half: int) -> GBTClassificationModel:
+    """Boosted trees fitted on one half of the candidates, each kind of answers weighted by its number."""
+    outcome = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.col(of)[half].alias("n")) for label, of in ((1.0, "good"), (0.0, "bad")))))
+    rows = rows.select("features", outcome.alias("o")).select("features", "o.label", F.col("o.n").cast("double").alias("weight"))
+    return GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, weightCol="weight", seed=7).fit(rows.where("weight > 0"))
+
+
 def fit_selection(docs: DataFrame, precision: float = PRECISION) -> dict[str, list[int]]:
     """Which answers make an unchecked candidate personal data, for each such kind.
 
-    Fitted on the candidates of all texts.  Nothing is selected where the checks leave only
-    one outcome to learn from.
+    Fitted on the candidates of all texts, in two halves by text.  The trees say how likely a
+    telling word is in front of a candidate, which they do not see.  Personal data often has
+    none; how often it has one is what the trees of one half say, on average, of the named
+    candidates of the other.  Divided by this share, the trees' answer is the chance of personal
+    data, named or not, and is held against ``precision``.  Nothing is selected where a half of
+    the candidates has only one outcome to learn from, or where that share is below ``NAMED``.
     """
-    found = with_candidates(docs.select("text")).select(F.explode("candidates").alias("c")).select("c.*")
+    half = F.pmod(F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")), F.lit(2)).cast("int")
+    found = with_candidates(docs.select("text")).select(half.alias("half"), F.explode("candidates").alias("c")).select("half", "c.*")
     # At most kinds x 2 ** QUESTIONS rows, whatever the input.
-    counts = found.groupBy("kind", "answers").agg(F.count_if("passes").alias("good"), F.count_if(~F.col("passes")).alias("bad")).collect()
-    if not any(r["good"] for r in counts) or not any(r["bad"] for r in counts):
+    sums = [F.array(*(F.count_if((F.col("half") == h) & (F.col("passes") == passed)) for h in (0, 1))) for passed in (True, False)]
+    counts = found.groupBy("kind", "answers").agg(sums[0].alias("good"), sums[1].alias("bad")).collect()
+    if not all(any(r[of][h] for r in counts) for of in ("good", "bad") for h in (0, 1)):
         return {}
-    spark = docs.sparkSession
-    table = spark.createDataFrame(counts, "kind string, answers int, good long, bad long").coalesce(1)
+    table = docs.sparkSession.createDataFrame(counts, "kind string, answers int, good array<long>, bad array<long>").coalesce(1)
     bits = [((F.shiftright("answers", k)) % 2).cast("double").alias(f"q{k}") for k in range(QUESTIONS)]
     table = VectorAssembler(inputCols=[f"q{k}" for k in range(QUESTIONS)], outputCol="features").transform(table.select("*", *bits))
-    outcome = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("n")), F.struct(F.lit(0.0).alias("label"), F.col("bad").alias("n"))))
-    rows = table.select("features", outcome.alias("o")).select("features", "o.label", F.col("o.n").cast("double").alias("weight")).where("weight > 0")
-    trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, weightCol="weight", seed=7).fit(rows)
-    scored = trees.transform(table).select("kind", "answers", "good", "bad", vector_to_array("probability")[1].alias("p"))
-    # The lowest threshold of each kind above which the trees are as right as wanted, by their own probabilities.
-    above = Window.partitionBy("kind").orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, 0)
-    n = F.col("good") + F.col("bad")
-    chosen = scored.withColumn("right", F.sum(F.col("p") * n).over(above) / F.sum(n).over(above)).where(F.col("right") >= precision)
-    # Answers that no confirmed candidate gave are beyond what the trees can know.
-    chosen = chosen.where((F.col("good") > 0) & ~F.col("kind").isin(*CHECKED)).groupBy("kind").agg(F.sort_array(F.collect_list("answers")).alias("answers"))
-    return {r["kind"]: r["answers"] for r in chosen.collect()}
+    for h in (0, 1):
+        judged = _trees(table, h).transform(table).withColumn(f"p{h}", vector_to_array("probability")[1])
+        table = judged.drop("rawPrediction", "probability", "prediction")
+    # Few rows: one for each kind and answers.
+    rows = table.where(~F.col("kind").isin(*CHECKED)).select("kind", "answers", "good", "bad", "p0", "p1").collect()
+    return {kind: chosen for kind in PATTERNS if (chosen := _selected([r for r in rows if r["kind"] == kind], precision))}
+
+
+def _selected(rows: list[Row], precision: float) -> list[int]:
+    """The answers of one kind whose candidates are personal data as often as wanted."""
+    named = sum(n for r in rows for n in r["good"])
+    if not named:
+        return []
+    # What the trees of the other half say of named candidates is how often personal data is named at all.
+    share = sum(r["good"][h] * r[f"p{1 - h}"] for r in rows for h in (0, 1)) / named
+    # Answers that no named candidate gave are beyond what the trees can know.
+    return sorted(r["answers"] for r in rows if share >= NAMED and sum(r["good"]) and (r["p0"] + r["p1"]) / 2 >= precision * share)
 
 
 def find_personal_data(docs: DataFrame, selection: dict[str, list[int]]) -> DataFrame:
