@@ -11,6 +11,8 @@ from transitlake.functions.cleaning import (
     parse_time,
     trim_text,
 )
+from transitlake.plans import etl, warehouse
+from transitlake.schema import TARGETS
 
 
 def one_col(spark, values, fn):
@@ -56,3 +58,11 @@ def test_coerce_numeric_keeps_negatives_and_rejects_text(spark):
     assert got[:5] == [Decimal("5"), Decimal("5"), Decimal("2.5"), Decimal("-3"), Decimal("7")]
     assert got[5:10] == [None] * 5
     assert got[10] == Decimal("721")
+
+
+def test_cells_are_cleaned_once_per_row(catalog, spark):
+    lookup = spark.createDataFrame([("subway", "MUSC", "Misc")], "source string, code string, description string")
+    rows = etl.unified_batch(catalog, lookup)
+    for found in (warehouse.rejected_rows(rows), warehouse.passing_rows(rows)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("element_at(cells") == len(TARGETS)

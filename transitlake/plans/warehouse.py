@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from transitlake.functions.dates import month_start
 from transitlake.operators.ordering import dense_ids, export_sort, pinned, stage_in_order
+from transitlake.operators.sizing import computed_once
 from transitlake.plans.reports import daily_counts, monthly_by_mode
 from transitlake.schema import BATCH_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, VALID_BOUNDS
 from transitlake.session import committed_versions, list_children, new_version_name, path_exists, rename, write_marker
@@ -74,17 +75,14 @@ def _failed_list() -> Column:
 def rejected_rows(batch: DataFrame) -> DataFrame:
     """Batch rows breaking at least one constraint, with ``failed``: the broken names, ascending."""
     return (
-        batch.select(*BATCH_COLUMNS, _failed_list().alias("failed"))
+        batch.select(*BATCH_COLUMNS, computed_once(_failed_list()).alias("failed"))
         .where(F.size("failed") > 0)
     )
 
 
 def passing_rows(batch: DataFrame) -> DataFrame:
     """Batch rows that break no load constraint (the complement of :func:`rejected_rows`)."""
-    any_broken = F.lit(False)
-    for p in constraint_predicates().values():
-        any_broken = any_broken | p
-    return batch.where(~any_broken)
+    return batch.select("*", computed_once(_failed_list()).alias("_failed")).where(F.size("_failed") == 0).drop("_failed")
 
 
 class ConstraintViolation(ValueError):
