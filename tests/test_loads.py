@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_warehouse import batch, row
 from transitlake import jobs
-from transitlake.plans import loads, warehouse
+from transitlake.plans import etl, loads, warehouse
 from transitlake.plans.reports import monthly_by_mode
 from transitlake.schema import DUPLICATE_KEYS
 
@@ -99,6 +99,26 @@ def test_daily_runs_keep_the_counts(spark, small_dir, scratch):
     assert newest.items() <= {(m, s): n for m, s, n in recount(spark, path)}.items()
 
 
+def test_days_loaded_together_equal_days_loaded_in_turn(spark, small_dir, scratch):
+    together, in_turn = os.path.join(scratch, "together"), os.path.join(scratch, "in_turn")
+    sc = spark.sparkContext
+    sc.setJobGroup("together", "all days")
+    jobs.scheduled_updates(spark, small_dir, together)
+    n_jobs = len(sc.statusTracker().getJobIdsForGroup("together"))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    catalog, lookup = jobs.extract_catalog(spark, small_dir), jobs.code_lookup(spark, small_dir)
+    day = F.to_date("landed_ts")
+    days = [r[0] for r in catalog.files.select(day).distinct().orderBy(day).collect()]
+    warehouse.create_fact_table(spark, in_turn, jobs.delays(spark, small_dir))
+    rows = etl.unified_batch(catalog, lookup).join(catalog.files.select(F.col("path").alias("raw_file"), day.alias("landed")), "raw_file").cache()
+    for d in days:
+        loads.load_new_incidents(spark, in_turn, rows.where(F.col("landed") == d), str(d))
+    for read in (warehouse.read_fact_table, loads.load_ledger, loads.load_history, loads.quarantined_rows, loads.monthly_counts):
+        a, b = (sorted(map(repr, read(spark, p).collect())) for p in (together, in_turn))
+        assert a == b, read.__name__
+    assert n_jobs < 10 * len(days)
+
+
 @pytest.mark.parametrize("own_partitions", [False, True])
 def test_view_follows_loads(spark, scratch, own_partitions):
     path = os.path.join(scratch, "delays")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.operators.ordering import pinned
@@ -30,7 +30,7 @@ from transitlake.plans.warehouse import (
     top_id,
 )
 from transitlake.schema import BATCH_COLUMNS, DUPLICATE_KEYS
-from transitlake.session import fresh_path, list_children, path_exists, write_marker
+from transitlake.session import list_children, new_version_name, path_exists, rename, write_marker
 from transitlake.sources.catalog import ExtractCatalog
 
 LEDGER_SCHEMA = "run string, n_loaded long, n_skipped long, n_quarantined long"
@@ -86,22 +86,65 @@ def load_new_incidents(spark: SparkSession, path: str, batch: DataFrame, run: st
     publish_load(assign_ids(fresh, top_id(spark, path), costly=False), path, side_files)
 
 
+def first_runs(rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose incident no earlier ``_run`` has; repeats within a run stay."""
+    earliest = F.min("_run").over(Window.partitionBy(*DUPLICATE_KEYS))
+    return rows.withColumn("_first", earliest).where("_run = _first").drop("_first")
+
+
+def counts_by_run(stored: DataFrame, fresh: DataFrame, n_runs: int) -> DataFrame:
+    """The monthly counts after each run: _run, month, source, n and n_added.
+
+    ``stored`` are the counts before the first run, ``fresh`` the rows that the runs add.
+    """
+    month = F.trunc("date", "month").alias("month")
+    added = fresh.groupBy("_run", month, "source").agg(F.count(F.lit(1)).alias("n_added"))
+    before = stored.select(F.lit(-1).alias("_run"), "month", "source", F.col("n").alias("n_added"))
+    changes = before.unionByName(added)
+    runs = F.explode(F.sequence(F.lit(-1), F.lit(n_runs - 1))).alias("_run")
+    every = changes.select("month", "source").distinct().select(runs, "month", "source")
+    none = every.withColumn("n_added", F.lit(0).cast("long"))
+    steps = changes.unionByName(none).groupBy("_run", "month", "source").agg(F.sum("n_added").alias("n_added"))
+    n = F.sum("n_added").over(Window.partitionBy("month", "source").orderBy("_run"))
+    return steps.select("_run", "month", "source", n.alias("n"), "n_added").where("_run >= 0 AND n > 0")
+
+
 def load_by_day(spark: SparkSession, path: str, catalog: ExtractCatalog, lookup: DataFrame) -> None:
-    """Load the files of each landing day on their own, in order; ``run`` names the day.
+    """Load the files of each landing day as a run of its own, in order; ``run`` names the day.
 
-    The lines of all days are cleaned in one pass and kept by day, so a day's load reads only
-    its own.
+    The result is that of :func:`load_new_incidents` for one day after the other.  What each day
+    adds, sets aside and counts is found for all days together, since a row is new to its day if
+    neither the table nor an earlier day has its incident.  The days then become visible one by
+    one, each as a whole, so a stop leaves the days before it complete.
     """
-    day = F.to_date("landed_ts").alias("landed_day")
-    files = catalog.files.select(F.col("path").alias("raw_file"), day)
-    batches = fresh_path(spark, "batches")
-    rows = ingest_all(catalog, lookup).select(*BATCH_COLUMNS).join(broadcast_if_small(files), "raw_file")
-    rows.write.partitionBy("landed_day").parquet(batches)
-    schema = rows.drop("landed_day").schema
-    for run in sorted(r["landed_day"] for r in catalog.files.select(day).distinct().collect()):
-        folder = f"{batches}/landed_day={run}"
-        batch = spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
-        load_new_incidents(spark, path, batch, str(run))
+    path = path.rstrip("/")
+    create_fact_table(spark, path)
+    landed = F.to_date("landed_ts")
+    days = sorted(r["day"] for r in catalog.files.select(landed.alias("day")).distinct().collect())
+    if not days:
+        return
+    places = spark.createDataFrame(list(enumerate(days)), "_run int, day date")
+    files = catalog.files.select(F.col("path").alias("raw_file"), landed.alias("day")).join(F.broadcast(places), "day")
+    rows = ingest_all(catalog, lookup).join(broadcast_if_small(files.select("raw_file", "_run")), "raw_file")
+    batch = pinned(rows.select("_run", *BATCH_COLUMNS))
+    good, bad = passing_rows(batch), rejected_rows(batch, keep=("_run",))
+    fresh = pinned(first_runs(not_in_table(spark, path, good)))
+    n_good, n_fresh, n_bad = ({r["_run"]: r["count"] for r in part.groupBy("_run").count().collect()} for part in (good, fresh, bad))
+
+    hidden = f"{path}/_{new_version_name()}"
+    table = assign_ids(fresh, top_id(spark, path), costly=False, by=("_run",)).withColumn("year", F.year("date"))
+    table.write.partitionBy("_run", "source", "year").parquet(f"{hidden}/rows")
+    bad.repartitionByRange("_run", "date", "time", "station").write.partitionBy("_run").parquet(f"{hidden}/{_QUARANTINE}")
+    months = counts_by_run(monthly_counts(spark, path), fresh, len(days))
+    months.repartition("_run").write.partitionBy("_run").parquet(f"{hidden}/{_MONTHS}")
+    for k, day in enumerate(days):
+        load, loaded = f"{hidden}/rows/_run={k}", n_fresh.get(k, 0)
+        line = {"run": str(day), "n_loaded": loaded, "n_skipped": n_good.get(k, 0) - loaded, "n_quarantined": n_bad.get(k, 0)}
+        write_marker(spark, f"{load}/{_LEDGER}/run.json", json.dumps(line))
+        for part in (_QUARANTINE, _MONTHS):
+            if path_exists(spark, f"{hidden}/{part}/_run={k}"):
+                rename(spark, f"{hidden}/{part}/_run={k}", f"{load}/{part}")
+        rename(spark, load, f"{path}/load={new_version_name()}")
 
 
 def load_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -72,10 +72,10 @@ def _failed_list() -> Column:
     return F.array_compact(F.array(*[F.when(p, F.lit(n)) for n, p in names]))
 
 
-def rejected_rows(batch: DataFrame) -> DataFrame:
+def rejected_rows(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Batch rows breaking at least one constraint, with ``failed``: the broken names, ascending."""
     return (
-        batch.select(*BATCH_COLUMNS, computed_once(_failed_list()).alias("failed"))
+        batch.select(*keep, *BATCH_COLUMNS, computed_once(_failed_list()).alias("failed"))
         .where(F.size("failed") > 0)
     )
 
@@ -104,15 +104,16 @@ def check_constraints(batch: DataFrame) -> None:
 # ---------------------------------------------------------------- ids
 
 
-def assign_ids(batch: DataFrame, offset: int = 0, costly: bool = True) -> DataFrame:
+def assign_ids(batch: DataFrame, offset: int = 0, costly: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Batch rows with ``id`` offset+1 .. offset+N in unified export order.
 
     Order: subway, streetcar, bus; date, source, line, station, time; then the other
     columns, all ascending with NULLs last.  A range-partitioned sort spreads even a hot
-    date over many tasks; only per-partition row counts reach the driver side.
+    date over many tasks; only per-partition row counts reach the driver side.  The columns
+    ``by`` come before all others in the order, and stay.
     """
-    staged = stage_in_order(batch.select(*BATCH_COLUMNS), export_sort(by_mode=True), costly)
-    return dense_ids(staged, offset, "id").select(*FACT_COLUMNS)
+    staged = stage_in_order(batch.select(*by, *BATCH_COLUMNS), [*map(F.col, by), *export_sort(by_mode=True)], costly)
+    return dense_ids(staged, offset, "id").select(*by, *FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- the fact table
