@@ -1,9 +1,14 @@
 """Ingest on a small hand-built catalog holding the awkward cases the extracts contain."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from transitlake.operators.normalize import drop_incomplete, standard_rows
 from transitlake.plans import etl
+from transitlake.schema import TARGETS
 from transitlake.sources import catalog as catalog_src
 
 
@@ -59,3 +64,17 @@ def test_documented_alias_gains(catalog):
 
     got = sorted((r.raw_file, r.target, r.header_name, r.position, r.n_lines) for r in documented_alias_gains(catalog).collect())
     assert got == [("raw_bus/bus_2024_07.CSV", "date", "Report Date", 1, 1)]
+
+
+def test_cleaning_makes_no_method_that_the_jvm_leaves_uncompiled(spark, capsys):
+    cells = F.array(*[F.lit("2024-01-05")] * len(TARGETS))
+    lines = spark.range(3).select("id", cells.alias("cells"), F.lit("bus").alias("source"), F.lit("a.csv").alias("raw_file"))
+    positioned = lines.select("*", *[F.lit(i).alias(f"pos_{t}") for i, t in enumerate(TARGETS, start=1)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its code before it runs
+    try:
+        drop_incomplete(standard_rows(positioned, keep=("id",))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
