@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_warehouse import batch, row
 from transitlake import jobs
+from transitlake.operators.ordering import stored
 from transitlake.plans import etl, loads, warehouse
 from transitlake.plans.reports import monthly_by_mode
 from transitlake.schema import DUPLICATE_KEYS
@@ -143,3 +144,10 @@ def test_view_of_an_empty_table(spark, scratch):
     assert spark.table("empty_delays").count() == 0
     warehouse.bulk_load(spark, path, batch(spark, [row("2024-07-01", "KING")]))
     assert spark.table("empty_delays").count() == 1
+
+
+def test_stored_rows_are_read_by_column(spark, capsys):
+    rows = stored(spark.createDataFrame([(1, "a"), (2, None)], "n int, t string"), "rows")
+    assert sorted(rows.collect()) == [(1, "a"), (2, None)]
+    rows.select("n").explain()
+    assert "ReadSchema: struct<n:int>" in capsys.readouterr().out

@@ -14,7 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlake.operators.ordering import pinned
+from transitlake.operators.ordering import pinned, stored
 from transitlake.operators.sizing import broadcast_if_small
 from transitlake.plans.etl import ingest_all
 from transitlake.plans.reports import monthly_by_mode
@@ -64,11 +64,12 @@ def load_new_incidents(spark: SparkSession, path: str, batch: DataFrame, run: st
     still gets its ledger line, which ``run`` names.
     """
     path = path.rstrip("/")
-    batch = pinned(batch.select(*BATCH_COLUMNS))
+    batch = stored(batch.select(*BATCH_COLUMNS), "batch")
     create_fact_table(spark, path)
     good = passing_rows(batch)
-    fresh = pinned(not_in_table(spark, path, good))
-    n_good, n_fresh, n_bad = good.count(), fresh.count(), rejected_rows(batch).count()
+    fresh = stored(not_in_table(spark, path, good), "fresh")
+    n_good, n_fresh = good.count(), fresh.count()
+    n_bad = batch.count() - n_good
     added = monthly_by_mode(fresh).withColumnRenamed("n", "n_added")
     months = (
         monthly_counts(spark, path)
