@@ -44,6 +44,12 @@ def _blanks_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(f"{path} blanks", pat_str=r"\s+", mergeable_ranks=load(path)[0], special_tokens={})
 
 
+def forget() -> None:
+    """Drop the vocabularies that are held; the next use reads them again."""
+    for held in (_blanks_encoder, encoder, load):
+        held.cache_clear()
+
+
 def encode(text: str, path: str) -> np.ndarray:
     """The ids of ``text``, whatever it consists of; added tokens in it count as such.
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             n.append(len(shingles))
             one.append(np.add.reduce(mix(shingles), dtype=U))
             two.append(np.bitwise_xor.reduce(mix(shingles + U(1)), initial=U(0)))
-            values.append(shingles[:SKETCH])
+            values.append(shingles[:SKETCH].copy())  # a view would keep the whole set
             lengths.append(lengths[-1] + len(values[-1]))
         flat = np.concatenate([np.zeros(0, U), *values]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -190,15 +189,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, similarity: float = 0.8)
     wanted = members.select("doc_id").distinct()
     texts = keep_matching(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted, "doc_id")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.iloc[np.argsort(group["doc_id"] != group["leader"], kind="stable")]  # the leader links most
-        sets = list(shingle_sets(pa.array(group["text"], pa.large_string()), size))
-        found = _links(group["doc_id"].to_numpy(), sets, group["block"].to_numpy(), similarity)
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group["doc_id"].to_numpy()
+        order = np.argsort(ids != group["leader"].to_numpy(), kind="stable")  # the leader links most
+        sets = list(shingle_sets(group["text"].cast(pa.large_string()).take(pa.array(order)), size))
+        found = _links(ids[order], sets, group["block"].to_numpy()[order], similarity)
         if sum(map(len, sets)) > LARGE_GROUP:
             give_back()
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return pa.table({name: pa.array([link[k] for link in found], pa.int64()) for k, name in enumerate("ab")})
 
-    similar = dealt.join(texts, "doc_id").groupBy("leader", "low", "high").applyInPandas(compare, "a long, b long")
+    similar = dealt.join(texts, "doc_id").groupBy("leader", "low", "high").applyInArrow(compare, "a long, b long")
     component = connected_components(stored(equal.unionByName(similar), "links"))
     return (
         sketched.select("doc_id", "n_shingles")

@@ -30,7 +30,7 @@ from transitlake.llm.words import U, Pieces, mix, powers, text_slices, tidied, w
 
 PAIR_ROUNDS = 3
 LONGEST = 6  # words in a symbol
-PART = 1 << 15  # words that are labelled at a time
+PART = 1 << 13  # words that are labelled at a time
 FAR = 1 << 20  # a stretch reaching this far out lies in no window
 _LENGTH_BITS = 8
 
@@ -114,7 +114,7 @@ def window_labels(words: Pieces, window: int) -> np.ndarray:
         size = np.minimum(reach[level.end[fits]] - reach[level.start[fits]], (1 << _LENGTH_BITS) - 1).astype(U)
         rank = (size << U(64 - _LENGTH_BITS)) | (level.name[fits] >> U(_LENGTH_BITS))
         np.maximum.at(best, (level.high[fits] - level.low[fits], level.low[fits]), rank)
-    label = best[1]
+    label = best[1].copy()  # a view would keep the whole table
     for length in range(2, window + 1):
         label[:-1] = np.maximum(label[:-1], label[1:])
         np.maximum(label, best[length], out=label)
@@ -196,11 +196,15 @@ _STRETCH = "label long, content long, doc_id long, start int, length int, tag in
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Drop the words of the marked windows and of windows repeated within a text."""
+    """Drop the words of the marked windows and of windows repeated within a text.
+
+    Every slice of texts is passed on by itself, so a worker never holds the new texts of a whole batch.
+    """
     for batch in batches:
-        spans = batch.column("spans").to_pylist()
-        kept_texts, n_words, n_removed = [], [], []
+        others = batch.select([name for name in batch.schema.names if name != "spans"])
         for offset, data, bounds in text_slices(batch.column("text")):
+            spans = batch.column("spans").slice(offset, len(bounds) - 1).to_pylist()
+            kept_texts, n_words, n_removed = [], [], []
             words = words_of(data, bounds)
             row = words.row()
             starts = _starts(words, row, window)
@@ -210,7 +214,7 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             np.add.at(change, again + window, -1)
             tags = _tags(words)
             for r in range(len(bounds) - 1):
-                for span in spans[offset + r] or ():
+                for span in spans[r] or ():
                     if span["tag"] == tags[r]:
                         at = words.first[r] + span["start"]
                         change[at] += 1
@@ -225,11 +229,15 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 kept_texts.append(b" ".join(own))
                 n_words.append(len(out))
                 n_removed.append(removed)
-        columns = [batch.column(name) for name in batch.schema.names if name != "spans"]
-        yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept_texts).cast(pa.string())],
-            names=[*(name for name in batch.schema.names if name != "spans"), "n_words", "n_removed", "kept_text"],
-        )
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *others.slice(offset, len(bounds) - 1).columns,
+                    pa.array(n_words, pa.int64()),
+                    pa.array(n_removed, pa.int64()),
+                    pa.array(kept_texts).cast(pa.string()),
+                ],
+                names=[*others.schema.names, "n_words", "n_removed", "kept_text"],
+            )
 
 
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
